@@ -23,18 +23,23 @@ def attach_records(
     ``_x``) and ``key2`` (``_y``) onto each pair.
 
     With ``how='left'`` an unknown key leaves that side null; with ``'inner'``
-    the pair is dropped.  Repeated pkeys multiply rows.  Both joins are
-    equi-joins on the key; hot keys (a few records used by many pairs) are
-    split by adaptive skew-join handling rather than by dropping rows.
+    the pair is dropped.  Repeated pkeys multiply rows.  Both sides join the
+    same record frame on its own key column, so the shuffled record table is
+    computed once and reused for the second join.  Hot keys (a few records
+    used by many pairs) are split by adaptive skew-join handling.
     """
     pairs = with_numeric_id(pairs)
-    x = suffix_columns(records, "_x", key, "key1")
-    y = suffix_columns(records, "_y", key, "key2")
-    out = pairs.join(x, "key1", how).join(y, "key2", how)
-    pair_cols = pairs.columns
-    x_cols = [c for c in x.columns if c != "key1"]
-    y_cols = [c for c in y.columns if c != "key2"]
-    return out.select(*pair_cols, *x_cols, *y_cols)
+    rec_cols = [c for c in records.columns if c != key]
+    x, y = records.alias("_x"), records.alias("_y")
+    p = pairs.alias("_p")
+    out = p.join(x, F.col("_p.key1") == F.col(f"_x.{key}"), how).join(
+        y, F.col("_p.key2") == F.col(f"_y.{key}"), how
+    )
+    return out.select(
+        *[F.col(f"_p.{c}").alias(c) for c in pairs.columns],
+        *[F.col(f"_x.{c}").alias(f"{c}_x") for c in rec_cols],
+        *[F.col(f"_y.{c}").alias(f"{c}_y") for c in rec_cols],
+    )
 
 
 def attach_records_inner(pairs: DataFrame, records: DataFrame) -> DataFrame:

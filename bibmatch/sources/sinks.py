@@ -58,13 +58,20 @@ def submission_lines(scored: DataFrame, prediction_col: str = "prediction") -> D
 
 
 def sink_submission(lines: DataFrame, path: str) -> None:
-    """One headerless text file, one ``True``/``False`` per line in position
-    order.  Ordering is a global range sort; the single output file is written
-    by one task that only streams already-sorted lines."""
+    """Headerless text, one ``True``/``False`` per line in position order.
+
+    A global range sort on ``position`` orders the part files, so reading the
+    folder's parts in name order gives the positional file; no single task has
+    to hold the whole list."""
+    lines.orderBy("position").select("line").write.mode("errorifexists").text(path)
+
+
+def sink_submissions(lines: DataFrame, path: str) -> None:
+    """One folder per ``pair_set`` (``pair_set=<name>``) of ordered parts."""
     (
-        lines.repartitionByRange(1, "position")
-        .sortWithinPartitions("position")
-        .select("line")
+        lines.orderBy("pair_set", "position")
+        .select("pair_set", "line")
         .write.mode("errorifexists")
+        .partitionBy("pair_set")
         .text(path)
     )
