@@ -198,33 +198,47 @@ def assemble_features(df: DataFrame, slots: list[str] | None = None) -> DataFram
     return df.filter(keep).withColumn("features", F.array(*[F.col(c).cast("double") for c in slots]))
 
 
-def _feature_output(df: DataFrame) -> DataFrame:
+def add_fuzzy_features(wide: DataFrame, label_col: str = "label") -> DataFrame:
+    """Add every fuzzy feature column, the encoded label (as ``label_col``)
+    and ``features`` to the wide rows, keeping all their columns."""
+    flags = {f"{c}_engineered": agreement_flag(c) for c in AGREEMENT_COLUMNS}
+    df = wide.withColumns(
+        {
+            **flags,
+            "pyear_engineered": F.abs(F.col("pyear_x") - F.col("pyear_y")).cast("bigint"),
+            "pauthor_engineered": token_set_score("pauthor_x", "pauthor_y"),
+            "ptitle_engineered": token_set_score("ptitle_x", "ptitle_y"),
+            "key_engineered": token_set_score("key1", "key2"),
+        }
+    )
+    if "label" in wide.columns:
+        df = df.withColumn(label_col, label_expr("label"))
+    return df.transform(encode_missing).transform(assemble_features)
+
+
+def add_overlap_features(wide: DataFrame, label_col: str = "label") -> DataFrame:
+    """As :func:`add_fuzzy_features` with token-overlap ratios as scores."""
+    flags = {f"{c}_engineered": agreement_flag(c) for c in AGREEMENT_COLUMNS}
+    ratios = {f"{n}_engineered": overlap_ratio(x, y) for n, (x, y) in OVERLAP_SIDES.items()}
+    df = wide.withColumns(
+        {**flags, "pyear_engineered": F.abs(F.col("pyear_x") - F.col("pyear_y")).cast("bigint"), **ratios}
+    )
+    if "label" in wide.columns:
+        df = df.withColumn(label_col, label_expr("label"))
+    return df.transform(encode_missing).transform(assemble_features)
+
+
+def feature_output(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     keys = pair_key_columns(df)
     label = ["label"] if "label" in df.columns else []
-    return df.select(*keys, *label, *FEATURE_COLUMNS, "features")
+    return df.select(*keys, *label, *FEATURE_COLUMNS, "features", *(extra or []))
 
 
-def fuzzy_features(wide: DataFrame) -> DataFrame:
+def fuzzy_features(wide: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flags, year gap, similarity scores, label, recoding and the vector."""
-    df = (
-        wide.transform(agreement_flags)
-        .transform(year_gap)
-        .transform(similarity_scores)
-        .transform(encode_label)
-        .transform(encode_missing)
-        .transform(assemble_features)
-    )
-    return _feature_output(df)
+    return feature_output(add_fuzzy_features(wide), extra)
 
 
-def overlap_features(wide: DataFrame) -> DataFrame:
+def overlap_features(wide: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flags, year gap, token-overlap ratios, label, recoding and the vector."""
-    df = (
-        wide.transform(agreement_flags)
-        .transform(year_gap)
-        .transform(token_overlap_ratio)
-        .transform(encode_label)
-        .transform(encode_missing)
-        .transform(assemble_features)
-    )
-    return _feature_output(df)
+    return feature_output(add_overlap_features(wide), extra)
