@@ -26,8 +26,10 @@ to :func:`token_set_score` in Arrow batches.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -86,6 +88,11 @@ def token_set_ratio(left: str | None, right: str | None) -> int:
     )
 
 
+# Ship this module's code with the UDF itself, so executors score pairs
+# without needing the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(IntegerType())
 def _token_set_score(left: pd.Series, right: pd.Series) -> pd.Series:
     out = [token_set_ratio(a, b) for a, b in zip(left.tolist(), right.tolist())]
