@@ -1,13 +1,19 @@
 """Noun lemmatisation against a supplied lexicon and exception list.
 
-Work is done once per distinct token and once per distinct title, so repeated
-titles and frequent words cost nothing extra:
-
-1. distinct tokens -> candidate lemmas (the token, then its exception lemmas,
-   or, without exceptions, one application of each suffix rule);
-2. candidates found in the lexicon -> the shortest, ties to the earliest;
-3. distinct titles are exploded by position, mapped through that token table
-   and rebuilt in position order, then joined back to the rows by title.
+A token's candidates are itself, then its exception lemmas if it has any
+(in ascending text order), otherwise one application of each suffix rule.
+Its lemma is the shortest candidate found in the lexicon, ties to the
+earliest candidate; if none is found, the token itself.
+
+Plan, with three shuffles whatever the number of tokens:
+
+1. distinct token arrays (repeated titles are lemmatised once);
+2. each array is exploded by position, candidates are generated with
+   built-in expressions and checked against the lexicon and exception list
+   by broadcast joins (both are reference lists of checked size);
+3. one grouping per array sorts its candidates by (position, not found,
+   length, order) and keeps the first per position, which rebuilds the
+   lemma array in token order; the result joins back to the rows.
 """
 
 from __future__ import annotations
@@ -31,35 +37,54 @@ SUFFIX_RULES = [
 ]
 
 
-def token_lemmas(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """``token -> lemma`` for each distinct ``token`` of ``tokens``."""
-    tok = tokens.select("token").distinct()
-    exc = exceptions.select(F.col("form").alias("token"), F.col("lemma").alias("cand")).distinct()
-    self_c = tok.select("token", F.col("token").alias("cand"), F.lit(0).alias("ord"))
-    exc_c = tok.join(exc, "token").select("token", "cand", F.lit(1).alias("ord"))
-    t = F.col("token")
-    rules = []
+def _rule_candidates(token):
+    out = []
     for i, (suffix, repl) in enumerate(SUFFIX_RULES, start=1):
-        stem = F.expr(f"substring(token, 1, length(token) - {len(suffix)})")
-        rules.append(
+        stem = F.substring(token, F.lit(1), F.length(token) - len(suffix))
+        out.append(
             F.struct(
                 F.lit(i).alias("ord"),
-                F.when(t.endswith(F.lit(suffix)), F.concat(stem, F.lit(repl))).alias("cand"),
+                F.when(token.endswith(F.lit(suffix)), F.concat(stem, F.lit(repl))).alias("cand"),
             )
         )
-    no_exc = tok.join(exc.select("token").distinct(), "token", "left_anti")
-    rule_c = (
-        no_exc.select("token", F.explode(F.array(*rules)).alias("r"))
-        .select("token", F.col("r.cand").alias("cand"), F.col("r.ord").alias("ord"))
-        .filter(F.col("cand").isNotNull())
+    return F.filter(F.array(*out), lambda c: c["cand"].isNotNull())
+
+
+def lemmatize_keyed(
+    keys: DataFrame, key_col: str, tokens, lexicon: DataFrame, exceptions: DataFrame, out_col: str
+) -> DataFrame:
+    """``key_col -> out_col`` for each distinct non-null key; ``tokens`` turns
+    a key column into its token array."""
+    distinct = keys.select(F.col(key_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    exploded = distinct.select("_key", F.posexplode(tokens(F.col("_key"))).alias("pos", "token"))
+    exc = bounded_broadcast(
+        exceptions.groupBy(F.col("form").alias("token")).agg(
+            F.array_sort(F.collect_set("lemma")).alias("_exc")
+        )
     )
-    cands = self_c.unionByName(exc_c).unionByName(rule_c)
-    lex = bounded_broadcast(lexicon.select(F.col("lemma").alias("cand")).distinct())
-    found = cands.join(lex, "cand", "left_semi")
-    best = found.groupBy("token").agg(
-        F.min_by("cand", F.struct(F.length("cand"), F.col("ord"), F.col("cand"))).alias("lemma")
+    with_exc = exploded.join(exc, "token", "left")
+    t = F.col("token")
+    exc_cands = F.transform("_exc", lambda lemma, i: F.struct((i + 1).alias("ord"), lemma.alias("cand")))
+    others = F.when(F.col("_exc").isNotNull(), exc_cands).otherwise(_rule_candidates(t))
+    cands = with_exc.select(
+        "_key", "pos",
+        F.explode(F.concat(F.array(F.struct(F.lit(0).alias("ord"), t.alias("cand"))), others)).alias("c"),
+    ).select("_key", "pos", F.col("c.ord").alias("ord"), F.col("c.cand").alias("cand"))
+    lex = bounded_broadcast(lexicon.select(F.col("lemma").alias("cand"), F.lit(True).alias("_found")).distinct())
+    checked = cands.join(lex, "cand", "left")
+    missing = F.col("_found").isNull()
+    ranked = F.struct(
+        F.col("pos"),
+        missing.alias("missing"),
+        F.when(missing, F.lit(0)).otherwise(F.length("cand")).alias("len"),
+        F.col("ord"),
+        F.col("cand"),
     )
-    return tok.join(best, "token", "left").select("token", F.coalesce("lemma", "token").alias("lemma"))
+    per_key = checked.groupBy("_key").agg(F.array_sort(F.collect_list(ranked)).alias("_c"))
+    # The first candidate of each position wins; with none found that is the
+    # token itself (order 0).
+    firsts = F.filter("_c", lambda c, i: (i == 0) | (c["pos"] != F.element_at("_c", i)["pos"]))
+    return per_key.select(F.col("_key").alias(key_col), F.transform(firsts, lambda c: c["cand"]).alias(out_col))
 
 
 def lemmatize_arrays(
@@ -67,14 +92,27 @@ def lemmatize_arrays(
 ) -> DataFrame:
     """Add ``out_col``: ``tokens_col`` with each token replaced by its lemma,
     same length and order.  Null arrays stay null, empty ones empty."""
-    arrays = df.select(tokens_col).filter(F.col(tokens_col).isNotNull()).distinct()
-    exploded = arrays.select(tokens_col, F.posexplode(tokens_col).alias("pos", "token"))
-    mapping = token_lemmas(exploded, lexicon, exceptions)
-    mapped = exploded.join(mapping, "token", "left")
-    rebuilt = mapped.groupBy(tokens_col).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_pl")
+    keyed = df.withColumn("_tokens_key", F.when(F.size(tokens_col) > 0, F.to_json(F.col(tokens_col))))
+    lemmas = lemmatize_keyed(
+        keyed, "_tokens_key", lambda k: F.from_json(k, "array<string>"), lexicon, exceptions, out_col
     )
-    rebuilt = rebuilt.select(tokens_col, F.transform("_pl", lambda s: s["lemma"]).alias(out_col))
-    out = df.join(rebuilt, tokens_col, "left")
+    return _attach(keyed, "_tokens_key", lemmas, tokens_col, out_col)
+
+
+def lemmatize_text(
+    df: DataFrame, text_col: str, lexicon: DataFrame, exceptions: DataFrame, out_col: str = "lemmas"
+) -> DataFrame:
+    """Add ``out_col``: the lemmas of ``text_col`` split on single spaces (the
+    empty text gives an empty list, null gives null)."""
+    lemmas = lemmatize_keyed(
+        df.filter(F.col(text_col) != ""), text_col, lambda k: F.split(k, " "), lexicon, exceptions, out_col
+    )
+    out = df.join(lemmas, text_col, "left")
+    empty = F.when(F.col(text_col) == "", F.array().cast("array<string>"))
+    return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))
+
+
+def _attach(df: DataFrame, key_col: str, lemmas: DataFrame, tokens_col: str, out_col: str) -> DataFrame:
+    out = df.join(lemmas, key_col, "left").drop(key_col)
     empty = F.when(F.size(F.col(tokens_col)) == 0, F.array().cast("array<string>"))
     return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import numbers, text
 from ..operators import cleaning
-from ..operators.lemmas import lemmatize_arrays
+from ..operators.lemmas import lemmatize_text
 from ..sources.tables import read_records, read_table
 from . import sqltext as q
 
@@ -55,14 +55,15 @@ def _lexicon(spark: SparkSession, data_dir: str):
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned title tokens and their noun lemmas, same length and order."""
     lex, exc = _lexicon(spark, data_dir)
-    df = read_records(spark, data_dir).select("pkey", text.space_tokens(text.clean_title("ptitle")).alias("tokens"))
-    return lemmatize_arrays(df, "tokens", lex, exc).select("pkey", "tokens", "lemmas")
+    df = read_records(spark, data_dir).select("pkey", text.clean_title("ptitle").alias("_clean"))
+    df = lemmatize_text(df, "_clean", lex, exc)
+    return df.select("pkey", text.space_tokens("_clean").alias("tokens"), "lemmas")
 
 
 def _lemma_title(df: DataFrame, title_col: str, lex: DataFrame, exc: DataFrame) -> DataFrame:
-    df = df.withColumn("_tokens", text.space_tokens(text.clean_title(title_col)))
-    df = lemmatize_arrays(df, "_tokens", lex, exc, "_lemmas")
-    return df.withColumn("lemma_title", F.array_join("_lemmas", " ")).drop("_tokens", "_lemmas")
+    df = df.withColumn("_clean", text.clean_title(title_col))
+    df = lemmatize_text(df, "_clean", lex, exc, "_lemmas")
+    return df.withColumn("lemma_title", F.array_join("_lemmas", " ")).drop("_clean", "_lemmas")
 
 
 def lemma_text(spark: SparkSession, data_dir: str) -> DataFrame:

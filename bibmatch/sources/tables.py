@@ -25,16 +25,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` into ``min_partitions`` (default: the cluster's
+    parallelism) when its input has fewer splits, e.g. a file written as a
+    single row group.  Inputs that already have that many splits, as any large
+    table does, are returned unchanged, so this adds no shuffle at scale."""
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pubs")
+    return spread(read_table(spark, data_dir, "pubs"))
 
 
 def read_train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "train_pairs")
+    return spread(read_table(spark, data_dir, "train_pairs"))
 
 
 def read_hidden_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "hidden_pairs")
+    return spread(read_table(spark, data_dir, "hidden_pairs"))
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

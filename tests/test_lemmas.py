@@ -45,3 +45,25 @@ def test_against_brute_force(spark):
     out = {tuple(r.tokens): r.lemmas for r in lemmatize_arrays(df, "tokens", lex, exc).collect()}
     for t in titles:
         assert out[tuple(t)] == [_reference_lemma(w, lexicon, exceptions) for w in t]
+
+
+def test_lemma_text_whole_table_against_brute_force(spark, small_dir):
+    import os
+
+    from bibmatch.plans.titles import lemma_text, lemmatize_tokens
+
+    lexicon = {r.lemma for r in spark.read.parquet(os.path.join(small_dir, "lexicon.parquet")).collect()}
+    exceptions = {}
+    for r in spark.read.parquet(os.path.join(small_dir, "lemma_exceptions.parquet")).collect():
+        exceptions.setdefault(r.form, []).append(r.lemma)
+    rows = lemmatize_tokens(spark, small_dir).collect()
+    for r in rows:
+        if r.tokens is None:
+            assert r.lemmas is None
+        else:
+            assert r.lemmas == [_reference_lemma(w, lexicon, exceptions) for w in r.tokens]
+    texts = lemma_text(spark, small_dir).collect()
+    assert len(texts) == len(rows)
+    for r in texts:
+        if r.lemma_title is not None:
+            assert "  " not in r.lemma_title and r.lemma_title == r.lemma_title.strip()
