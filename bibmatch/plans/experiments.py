@@ -10,7 +10,9 @@ scoring pass, so the joins and the Python similarity stage run once.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,26 +142,33 @@ def _slots_of(name: str) -> list[int]:
     return [i for i, c in enumerate(ft.SLOT_COLUMNS) if c == col]
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ablation_accuracy(rows: DataFrame, name: str) -> tuple[str, float | None]:
+    slots = _slots_of(name)
+    df = rows
+    if slots:
+        df = rows.withColumn(
+            "features",
+            F.transform("features", lambda v, i: F.when(i.isin(slots), F.lit(0.0)).otherwise(v)),
+        )
+    model = matching.train_matcher(df.filter(F.col(SPLIT_COL)).drop(SPLIT_COL))
+    scored = matching.score_pairs(model, df.filter(~F.col(SPLIT_COL)).drop(SPLIT_COL))
+    acc = scored.agg(metrics.accuracy().alias("a")).first()["a"]
+    return name, (float(acc) if acc is not None else None)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Holdout accuracy with each feature's slots zeroed in turn, and the
-    drop against the run that keeps every feature."""
+    drop against the run that keeps every feature.
+
+    The 16 fits read one materialised feature table and are independent, so
+    ``parallelism`` of them are submitted at a time (as a cross-validator
+    does); Spark schedules their tasks side by side."""
     out_dir = storage.new_run_dir(spark, "feature_ablation")
     rows = _labelled_features(spark, data_dir, ft.add_fuzzy_features, out_dir)
-    rows = rows.select(F.col("label_int").alias("label"), "features", SPLIT_COL).persist()
-    results = []
-    for name in ["none", *ft.FEATURE_NAMES]:
-        slots = _slots_of(name)
-        df = rows
-        if slots:
-            df = rows.withColumn(
-                "features",
-                F.transform("features", lambda v, i: F.when(i.isin(slots), F.lit(0.0)).otherwise(v)),
-            )
-        model = matching.train_matcher(df.filter(F.col(SPLIT_COL)).drop(SPLIT_COL))
-        scored = matching.score_pairs(model, df.filter(~F.col(SPLIT_COL)).drop(SPLIT_COL))
-        acc = scored.agg(metrics.accuracy().alias("a")).first()["a"]
-        results.append((name, float(acc) if acc is not None else None))
-    rows.unpersist()
+    rows = rows.select(F.col("label_int").alias("label"), "features", SPLIT_COL)
+    names = ["none", *ft.FEATURE_NAMES]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(inheritable_thread_target(lambda n: _ablation_accuracy(rows, n)), names))
     base = dict(results)["none"]
     out = [(n, a, (base - a) if (base is not None and a is not None) else None) for n, a in results]
     return spark.createDataFrame(out, "left_out string, accuracy double, drop double")
