@@ -10,7 +10,7 @@ Plan, with three shuffles whatever the number of tokens:
 1. distinct token arrays (repeated titles are lemmatised once);
 2. each array is exploded by position, candidates are generated with
    built-in expressions and checked against the lexicon and exception list
-   by broadcast joins (both are reference lists of checked size);
+   by broadcast joins (both are word lists of checked size);
 3. one grouping per array sorts its candidates by (position, not found,
    length, order) and keeps the first per position, which rebuilds the
    lemma array in token order; the result joins back to the rows.

@@ -36,7 +36,8 @@ def resolve_lookup(
     if id_col not in df.columns:
         return df
     key = f"_{id_col}_key"
-    dim = lookup.select(F.col("id").alias(key), F.col("name").alias(name_col)).dropDuplicates([key])
+    # Lookup ids are unique, so each record row matches at most one name.
+    dim = lookup.select(F.col("id").alias(key), F.col("name").alias(name_col))
     if broadcast_lookup:
         dim = bounded_broadcast(dim)
     cols = [name_col if c == id_col else c for c in df.columns]
@@ -61,7 +62,7 @@ def lookup_coverage(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     for id_col, lookup in lookups.items():
         key = "_key"
         dim = bounded_broadcast(
-            lookup.select(F.col("id").alias(key), F.col("name"), F.lit(True).alias("_hit")).dropDuplicates([key])
+            lookup.select(F.col("id").alias(key), F.col("name"), F.lit(True).alias("_hit"))
         )
         base = df.select(F.col(id_col).alias("_raw"), whole_number(id_col).alias(key)).withColumn(
             "_filled", F.col("_raw").isNotNull() & (F.trim(F.col("_raw")) != "")

@@ -1,8 +1,9 @@
 """DuckDB expressions used to state what the record jobs compute.
 
-The jobs' reference SQL (the ``*_SQL`` constants beside each job) is built
-from these helpers.  They run over the same tables registered as views under
-their names and serve as independent checks of the DataFrame code.
+The SQL statements of the jobs' results (the ``*_SQL`` constants beside each
+job) are built from these helpers.  They run over the same tables registered
+as views under their names and serve as independent checks of the DataFrame
+code.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Runs a job and its reference SQL (DuckDB over the same tables) and
+"""Runs a job and the SQL statement of its result (DuckDB over the same tables) and
 compares the two results as multisets of rows."""
 
 from __future__ import annotations

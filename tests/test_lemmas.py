@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from bibmatch.operators.lemmas import SUFFIX_RULES, lemmatize_arrays
 
 
-def _reference_lemma(token, lexicon, exceptions):
+def _brute_force_lemma(token, lexicon, exceptions):
     """Brute-force lemma choice, written directly from the rule."""
     cands = [token]
     exc = sorted(exceptions.get(token, []))
@@ -44,7 +44,7 @@ def test_against_brute_force(spark):
     df = spark.createDataFrame([(t,) for t in titles], "tokens array<string>")
     out = {tuple(r.tokens): r.lemmas for r in lemmatize_arrays(df, "tokens", lex, exc).collect()}
     for t in titles:
-        assert out[tuple(t)] == [_reference_lemma(w, lexicon, exceptions) for w in t]
+        assert out[tuple(t)] == [_brute_force_lemma(w, lexicon, exceptions) for w in t]
 
 
 def test_lemma_text_whole_table_against_brute_force(spark, small_dir):
@@ -61,7 +61,7 @@ def test_lemma_text_whole_table_against_brute_force(spark, small_dir):
         if r.tokens is None:
             assert r.lemmas is None
         else:
-            assert r.lemmas == [_reference_lemma(w, lexicon, exceptions) for w in r.tokens]
+            assert r.lemmas == [_brute_force_lemma(w, lexicon, exceptions) for w in r.tokens]
     texts = lemma_text(spark, small_dir).collect()
     assert len(texts) == len(rows)
     for r in texts:
