@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import encode_label as label_expr
@@ -106,24 +106,70 @@ def _fit_rows(df: DataFrame) -> DataFrame:
     return df.select(F.col("label_int").alias("label"), "features")
 
 
-def _holdout(spark: SparkSession, data_dir: str, add_features, job: str) -> DataFrame:
+def _holdout_scored(spark: SparkSession, data_dir: str, add_features, job: str) -> DataFrame:
+    """Every labelled row (training and holdout) scored by a model fitted on
+    the training part; ``is_train`` tells the parts apart."""
     out_dir = storage.new_run_dir(spark, job)
     rows = _labelled_features(spark, data_dir, add_features, out_dir)
-    train, hold = rows.filter(F.col(SPLIT_COL)), rows.filter(~F.col(SPLIT_COL))
-    model = matching.train_matcher(_fit_rows(train))
-    scored = matching.score_pairs(model, hold.select(
-        F.col("label_int").alias("label"), "features", "original_id_engineered"
+    model = matching.train_matcher(_fit_rows(rows.filter(F.col(SPLIT_COL))))
+    return matching.score_pairs(model, rows.select(
+        F.col("label_int").alias("label"), "features", "original_id_engineered", SPLIT_COL
     ))
+
+
+def _holdout(spark: SparkSession, data_dir: str, add_features, job: str) -> DataFrame:
+    scored = _holdout_scored(spark, data_dir, add_features, job)
+    hold = ~F.col(SPLIT_COL)
     rule = (F.col("original_id_engineered") == 1).cast("double")
-    stats = scored.agg(
-        F.count("*").alias("holdout_rows"),
-        metrics.accuracy().alias("accuracy"),
-        F.try_divide(
-            F.count_if(F.col("label").cast("double") == rule).cast("double"), F.count("*").cast("double")
-        ).alias("rule_accuracy"),
+    label = F.col("label").cast("double")
+    n_hold = F.count_if(hold).cast("double")
+    return scored.agg(
+        F.count_if(F.col(SPLIT_COL)).alias("train_rows"),
+        F.count_if(hold).alias("holdout_rows"),
+        F.try_divide(F.count_if(hold & (label == F.col("prediction"))).cast("double"), n_hold).alias("accuracy"),
+        F.try_divide(F.count_if(hold & (label == rule)).cast("double"), n_hold).alias("rule_accuracy"),
+    )
+
+
+def matcher_threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+    """Holdout precision, recall and accuracy of the matcher when a pair is
+    called a duplicate at probability above each threshold k/steps.
+
+    Each holdout row falls into the bucket ``ceil(p * steps) - 1`` (from -1 to
+    ``steps - 1``), so ``p > k/steps`` exactly when its bucket is at least
+    ``k``.  One pass builds a histogram of at most ``steps + 1`` buckets;
+    cumulative sums over it give every threshold."""
+    scored = _holdout_scored(spark, data_dir, ft.add_fuzzy_features, "matcher_threshold_sweep")
+    hold = scored.filter(~F.col(SPLIT_COL))
+    bucket = (F.ceil(F.col("probability") * steps) - 1).cast("int")
+    hist = hold.groupBy(bucket.alias("k")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    )
+    ks = spark.range(-1, steps).select(F.col("id").cast("int").alias("k"))
+    full = ks.join(hist, "k", "left").select(
+        "k", F.coalesce("pos", F.lit(0)).alias("pos"), F.coalesce("neg", F.lit(0)).alias("neg")
     )
-    train_rows = train.agg(F.count("*").alias("train_rows"))
-    return train_rows.crossJoin(stats).select("train_rows", "holdout_rows", "accuracy", "rule_accuracy")
+    at_or_above = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cum = full.select(
+        "k",
+        F.sum("pos").over(at_or_above).alias("tp"),
+        F.sum("neg").over(at_or_above).alias("fp"),
+        F.sum("pos").over(everything).alias("all_pos"),
+        F.sum("neg").over(everything).alias("all_neg"),
+    ).filter(F.col("k") >= 1)
+    tp, fp = F.col("tp"), F.col("fp")
+    fn, tn = F.col("all_pos") - tp, F.col("all_neg") - fp
+    return cum.select(
+        (F.col("k") / F.lit(steps)).alias("threshold"),
+        tp.cast("bigint").alias("tp"),
+        fp.cast("bigint").alias("fp"),
+        fn.cast("bigint").alias("fn"),
+        tn.cast("bigint").alias("tn"),
+        F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
+        F.try_divide(tp.cast("double"), (tp + fn).cast("double")).alias("recall"),
+        F.try_divide((tp + tn).cast("double"), (tp + fp + fn + tn).cast("double")).alias("accuracy"),
+    ).orderBy("threshold")
 
 
 def holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

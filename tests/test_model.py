@@ -47,3 +47,15 @@ def test_score_unlabeled_sets(spark, small_dir, scratch):
     for pair_set in ("validation", "test"):
         lines = spark.read.text(os.path.join(out, "submissions", f"pair_set={pair_set}"))
         assert lines.count() == hidden.filter(F.col("pair_set") == pair_set).count()
+
+
+def test_threshold_sweep_laws(spark, small_dir):
+    base = experiments.holdout_experiment(spark, small_dir).first()
+    rows = experiments.matcher_threshold_sweep(spark, small_dir).collect()
+    assert [r.threshold for r in rows] == [k / 20 for k in range(1, 20)]
+    for r in rows:
+        assert r.tp + r.fp + r.fn + r.tn == base.holdout_rows
+    recalls = [r.recall for r in rows if r.recall is not None]
+    assert all(a >= b for a, b in zip(recalls, recalls[1:]))
+    middle = [r for r in rows if r.threshold == 0.5][0]
+    assert abs(middle.accuracy - base.accuracy) < 1e-12
