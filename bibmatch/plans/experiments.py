@@ -292,9 +292,7 @@ def score_unlabeled_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = storage.materialize(
         matching.score_pairs(model, hidden).drop("raw_score"), os.path.join(out_dir, "scored")
     )
-    sinks.write_csv(
-        sinks.plain_numbers(scored).repartition("pair_set"), os.path.join(out_dir, "predictions")
-    )
+    sinks.write_csv(sinks.plain_numbers(scored), os.path.join(out_dir, "predictions"), partition_by=["pair_set"])
     lines = restore_input_order(scored, within=["pair_set"]).select(
         "pair_set", "position", F.when(F.col("prediction") != 0, "True").otherwise("False").alias("line")
     )

@@ -74,10 +74,12 @@ def scan_lookup_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup in either layout, detected from the first character."""
+    """Read a lookup in either layout, detected from the first non-blank
+    character of the file (only its first lines are read)."""
     first = (
-        spark.read.text(path, wholetext=True)
-        .select(F.substring(F.ltrim(F.col("value")), 1, 1).alias("c"))
+        spark.read.text(path)
+        .select(F.substring(F.trim(F.col("value")), 1, 1).alias("c"))
+        .filter(F.col("c") != "")
         .first()
     )
     if first is not None and first["c"] == "{":

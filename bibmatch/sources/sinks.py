@@ -11,17 +11,20 @@ from pyspark.sql.types import ArrayType
 from ..operators.ordering import restore_input_order
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Headered CSV part files, no index column; values are written exactly
-    (no trimming) and quotes are escaped by doubling."""
-    (
+    (no trimming) and quotes are escaped by doubling.  ``partition_by`` writes
+    one folder per value, each filled by every task that holds such rows."""
+    writer = (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def sink_cleaned_pairs(df: DataFrame, path: str) -> None:
