@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from ..functions.labels import encode_label
 from ..functions.numbers import numeric_id
 from ..sources.tables import read_hidden_pairs, read_records
-from .pairs import shared_id_predictions
+from .pairs import WRITE_SUBMISSION_SQL, shared_id_predictions
 
 
 def evaluate_answers(predictions: DataFrame, answers: DataFrame | None = None) -> DataFrame:
     """Per pair set: pairs, predicted duplicates, labelled pairs and accuracy
     over the labelled ones.  ``answers`` holds ``pair_set, input_id, label``
     (``True``/``False``); without it accuracy is null."""
-    preds = predictions.withColumn("input_id", numeric_id("input_id")) if dict(predictions.dtypes)["input_id"] == "string" else predictions
+    preds = predictions
+    if dict(preds.dtypes)["input_id"] == "string":
+        preds = preds.withColumn("input_id", numeric_id("input_id"))
     if answers is not None:
         ans = answers.select("pair_set", numeric_id("input_id").alias("input_id"), encode_label("label").alias("_label"))
         preds = preds.join(ans, ["pair_set", "input_id"], "left")
@@ -40,3 +42,10 @@ def hidden_set_evaluation(spark: SparkSession, data_dir: str, answers: DataFrame
     hidden = read_hidden_pairs(spark, data_dir).withColumn("input_id", numeric_id("input_id"))
     preds = shared_id_predictions(hidden, read_records(spark, data_dir))
     return evaluate_answers(preds, answers)
+
+
+HIDDEN_SET_EVALUATION_SQL = f"""
+SELECT pair_set, count(*) AS pairs, count(*) FILTER (WHERE line = 'True') AS predicted_duplicates,
+       CAST(0 AS BIGINT) AS labelled_pairs, CAST(NULL AS DOUBLE) AS accuracy
+FROM ({WRITE_SUBMISSION_SQL}) GROUP BY pair_set
+"""

@@ -25,14 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` into ``min_partitions`` (default: the cluster's
-    parallelism) when its input has fewer splits, e.g. a file written as a
-    single row group.  Inputs that already have that many splits, as any large
-    table does, are returned unchanged, so this adds no shuffle at scale."""
+# Inputs with at most this many splits are considered single-file inputs.
+FEW_SPLITS = 16
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, few_splits: int = FEW_SPLITS) -> DataFrame:
+    """Round-robin an input that arrives in very few splits (e.g. one file
+    written as a single row group) into ``min_partitions`` (default: the
+    cluster's parallelism), so row-wise work runs on every core.  Such an
+    input is small by construction (a handful of splits), so the shuffle is
+    cheap; inputs with more splits, as any large table has, are returned
+    unchanged and get no extra shuffle."""
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    n = df.rdd.getNumPartitions()
+    if n < wanted and n <= few_splits:
         return df.repartition(wanted)
     return df
 
