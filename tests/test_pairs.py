@@ -52,3 +52,34 @@ def test_split_is_stable_and_complete(spark):
 def test_match_by_id_rule(spark):
     df = spark.createDataFrame([("1", "1"), ("1", "2"), (None, None), ("1", None)], "original_id_x string, original_id_y string")
     assert [r[0] for r in df.select(matching.match_by_id()).collect()] == [1, 0, 0, 0]
+
+
+def test_write_submission_files_follow_positions(spark, small_dir, scratch):
+    import os
+
+    from bibmatch.plans.pairs import write_submission
+
+    out = os.path.join(scratch, "answers")
+    lines = write_submission(spark, small_dir, out)
+    for pair_set in ("validation", "test"):
+        folder = os.path.join(out, "files", f"pair_set={pair_set}")
+        text = []
+        for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
+            with open(os.path.join(folder, part)) as fh:
+                text += fh.read().split()
+        expected = [r.line for r in lines.filter(F.col("pair_set") == pair_set).orderBy("position").collect()]
+        assert text == expected
+        positions = [r.position for r in lines.filter(F.col("pair_set") == pair_set).orderBy("input_id").collect()]
+        assert positions == list(range(1, len(positions) + 1))
+
+
+def test_positional_output_refuses_repeated_ids(spark):
+    import pytest
+
+    from bibmatch.plans.pairs import check_positional
+
+    ok = spark.createDataFrame([("validation", "1"), ("validation", "2"), ("test", "1")], "pair_set string, input_id string")
+    check_positional(ok)
+    bad = spark.createDataFrame([("validation", "1"), ("validation", "1"), ("test", "x")], "pair_set string, input_id string")
+    with pytest.raises(ValueError):
+        check_positional(bad)
