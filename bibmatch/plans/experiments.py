@@ -214,7 +214,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, parallelism: int = 4) -
     rows = rows.select(F.col("label_int").alias("label"), "features", SPLIT_COL)
     names = ["none", *ft.FEATURE_NAMES]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(inheritable_thread_target(lambda n: _ablation_accuracy(rows, n)), names))
+        results = list(pool.map(inheritable_thread_target(spark)(lambda n: _ablation_accuracy(rows, n)), names))
     base = dict(results)["none"]
     out = [(n, a, (base - a) if (base is not None and a is not None) else None) for n, a in results]
     return spark.createDataFrame(out, "left_out string, accuracy double, drop double")
