@@ -27,9 +27,13 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
-def sink_cleaned_pairs(df: DataFrame, path: str) -> None:
-    """Write the cleaned wide pair table."""
-    df.write.mode("errorifexists").parquet(path)
+def sink_cleaned_pairs(df: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write the cleaned wide pair table, as parquet or as headered CSV
+    (``file_format='csv'``); no index column is added."""
+    if file_format == "csv":
+        write_csv(df, path)
+    else:
+        df.write.mode("errorifexists").format(file_format).save(path)
 
 
 def plain_numbers(df: DataFrame) -> DataFrame:

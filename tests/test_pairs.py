@@ -83,3 +83,23 @@ def test_positional_output_refuses_repeated_ids(spark):
     bad = spark.createDataFrame([("validation", "1"), ("validation", "1"), ("test", "x")], "pair_set string, input_id string")
     with pytest.raises(ValueError):
         check_positional(bad)
+
+
+def test_hidden_set_evaluation_with_answers(spark):
+    from bibmatch.plans.evaluation import evaluate_answers
+
+    # Made-up predictions and answers for two pair sets.
+    preds = spark.createDataFrame(
+        [("validation", 1, 1.0), ("validation", 2, 0.0), ("validation", 3, 1.0), ("test", 1, 0.0)],
+        "pair_set string, input_id bigint, prediction double",
+    )
+    answers = spark.createDataFrame(
+        [("validation", "1", "True"), ("validation", "2", "True"), ("test", "1", "False")],
+        "pair_set string, input_id string, label string",
+    )
+    out = {r.pair_set: r for r in evaluate_answers(preds, answers).collect()}
+    assert (out["validation"].pairs, out["validation"].predicted_duplicates, out["validation"].labelled_pairs) == (3, 2, 2)
+    assert out["validation"].accuracy == 0.5
+    assert out["test"].accuracy == 1.0
+    unlabelled = {r.pair_set: r for r in evaluate_answers(preds).collect()}
+    assert unlabelled["test"].accuracy is None

@@ -60,3 +60,13 @@ def test_predictions_plain_numbers(spark, scratch):
     back = files.scan_csv_typed(spark, path).first()
     assert back.features == "[1.0,-1.0]"
     assert back.input_id == 1
+
+
+def test_cleaned_pairs_csv_round_trip(spark, scratch):
+    from bibmatch.sources.sinks import sink_cleaned_pairs
+
+    df = spark.createDataFrame([(1, ' a, "b" ', None)], "input_id bigint, ptitle_x string, ptitle_y string")
+    path = os.path.join(scratch, "wide")
+    sink_cleaned_pairs(df, path, "csv")
+    back = files.scan_csv_typed(spark, path).first()
+    assert (back.input_id, back.ptitle_x, back.ptitle_y) == (1, ' a, "b" ', None)
