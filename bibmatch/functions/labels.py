@@ -14,6 +14,3 @@ def encode_label(c: Column | str = "label") -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return (col == F.lit("True")).cast("int")
 
-
-def label_or_null(c: Column | str = "label") -> Column:
-    return encode_label(c)

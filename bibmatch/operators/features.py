@@ -102,19 +102,6 @@ def year_gap(df: DataFrame) -> DataFrame:
     return df.drop("pyear_x", "pyear_y")
 
 
-def similarity_scores(df: DataFrame) -> DataFrame:
-    """Token-set scores of author, title (cleaned sides) and the raw keys, in
-    one Python stage; the compared author and title columns are dropped."""
-    df = df.withColumns(
-        {
-            "pauthor_engineered": token_set_score("pauthor_x", "pauthor_y"),
-            "ptitle_engineered": token_set_score("ptitle_x", "ptitle_y"),
-            "key_engineered": token_set_score("key1", "key2"),
-        }
-    )
-    return df.drop("pauthor_x", "pauthor_y", "ptitle_x", "ptitle_y")
-
-
 def author_similarity(df: DataFrame) -> DataFrame:
     return df.withColumn("pauthor_engineered", token_set_score("pauthor_x", "pauthor_y")).drop(
         "pauthor_x", "pauthor_y"

@@ -33,8 +33,9 @@ SPLIT_COL = "is_train"
 # ---------------------------------------------------------------- the main job
 
 def build_wide_pairs(pairs: DataFrame, records: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Clean records once, then attach both records to each pair."""
-    return pr.attach_records(pairs, clean_records(records, lookups).select(*CLEAN_COLUMNS))
+    """Clean records once, then attach both records to each pair.  Columns
+    keep the record table's order, with each id replaced by its name."""
+    return pr.attach_records(pairs, clean_records(records, lookups))
 
 
 def prepare_pair_features(

@@ -103,3 +103,9 @@ def test_hidden_set_evaluation_with_answers(spark):
     assert out["test"].accuracy == 1.0
     unlabelled = {r.pair_set: r for r in evaluate_answers(preds).collect()}
     assert unlabelled["test"].accuracy is None
+
+
+def test_suffix_columns(spark):
+    df = spark.createDataFrame([("k", "t", "a")], "pkey string, ptitle string, pauthor string")
+    assert pairs.suffix_columns(df, "_x", key_as="key1").columns == ["key1", "ptitle_x", "pauthor_x"]
+    assert pairs.suffix_columns(df, "_y").columns == ["pkey", "ptitle_y", "pauthor_y"]

@@ -70,3 +70,50 @@ def test_cleaned_pairs_csv_round_trip(spark, scratch):
     sink_cleaned_pairs(df, path, "csv")
     back = files.scan_csv_typed(spark, path).first()
     assert (back.input_id, back.ptitle_x, back.ptitle_y) == (1, ' a, "b" ', None)
+
+
+def test_main_job_from_exported_files(spark, scratch):
+    from bibmatch.plans.experiments import prepare_pairs_from_files
+
+    # Made-up records, pairs and lookups in the exported layouts.
+    shards = os.path.join(scratch, "records")
+    os.makedirs(shards)
+    header = ",pkey,pauthor,ptitle,pyear,peditor,paddress,ppublisher,pseries,pid,partition,"
+    header += "pbooktitlefull_id,pbooktitle_id,pjournalfull_id,pjournal_id,ptype_id\n"
+    with open(os.path.join(shards, "records-0000.csv"), "w") as fh:
+        fh.write(header)
+        fh.write('7,conf/a/X1,Graph Mining,Ann Lee|Bo Wu,2019.0,,,,,,1,1,,,,0\n')
+        fh.write('7,conf/a/X2,"Graph Minning, revisited",Ann Lee,-2019,,,,,,1,1.0,,,,0\n')
+    with open(os.path.join(shards, "records-0001.csv"), "w") as fh:
+        fh.write(header)
+        fh.write('9,journals/b/Y1,Bo Wu,Joins,n/a,,,,,,2,,,3,x,5\n')
+    pairs_path = os.path.join(scratch, "pairs.csv")
+    with open(pairs_path, "w") as fh:
+        fh.write(",key1,key2,label\n0,conf/a/X1,conf/a/X2,True\n1,conf/a/X1,journals/b/Y1,False\n2,conf/a/X1,nope,False\n")
+    paths = {}
+    for id_col, content in {
+        "pbooktitlefull_id": [{"id": 0, "name": None}, {"id": 1, "name": "Proc. Data"}],
+        "pbooktitle_id": [{"id": 1, "name": "Data"}],
+        "pjournalfull_id": [{"id": 3, "name": "Journal of Joins"}],
+        "pjournal_id": [{"id": 4, "name": "J. Joins"}],
+        "ptype_id": {"id": {"0": 0, "1": 5}, "name": {"0": "inprớcéédings", "1": "árticlé"}},
+    }.items():
+        paths[id_col] = os.path.join(scratch, f"{id_col}.json")
+        with open(paths[id_col], "w") as fh:
+            json.dump(content, fh)
+    feats = prepare_pairs_from_files(spark, shards, paths, pairs_path, os.path.join(scratch, "out")).collect()
+    rows = {r.input_id: r for r in feats}
+    assert sorted(rows) == [0, 1, 2]
+    from bibmatch.functions.similarity import token_set_ratio
+
+    # Both records had author and title exchanged before cleaning.
+    assert rows[0].label == 1 and rows[0].book_title_full_engineered == 1
+    assert rows[0].ptitle_engineered == token_set_ratio("graph mining", "graph minning revisited")
+    assert rows[0].pauthor_engineered == 100
+    assert rows[0].pyear_engineered == 0
+    assert rows[1].source_type_engineered == -1
+    assert rows[2].original_id_engineered == 0
+    wide = spark.read.parquet(os.path.join(scratch, "out", "wide_pairs"))
+    types = {r.key2: r.source_type_y for r in wide.collect()}
+    assert types["journals/b/Y1"] == "article"
+    assert wide.filter("key1 = 'conf/a/X1'").first().source_type_x == "incollection"
