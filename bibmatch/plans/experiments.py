@@ -17,7 +17,6 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.labels import encode_label as label_expr
 from ..operators import features as ft
 from ..operators import matching, metrics, pairs as pr, review, versions
 from ..operators.cleaning import clean_records
@@ -25,7 +24,7 @@ from ..operators.ordering import restore_input_order
 from ..sources import files, sinks, storage
 from ..sources.tables import read_hidden_pairs, read_lookups, read_records, read_train_pairs
 from .pairs import check_positional
-from .records import CLEAN_COLUMNS, cleaned
+from .records import CLEAN_COLUMNS
 
 SPLIT_COL = "is_train"
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import encode_label as label_expr
-from ..operators import matching, metrics, pairs as pr, review, versions
+from ..operators import matching, metrics, pairs as pr, review
 from ..operators.ordering import restore_input_order as order_by_input
 from ..operators.validation import pair_status
 from ..sources import sinks, storage
