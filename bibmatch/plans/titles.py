@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import numbers, text
 from ..operators import cleaning
-from ..operators.lemmas import lemmatize_text
+from ..operators.lemmas import SUFFIX_RULES, lemmatize_text
 from ..sources.tables import read_records, read_table
 from . import sqltext as q
 
@@ -81,3 +81,49 @@ def title_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     df = df.select("pkey", "ptitle", "pyear", text.clean_title("ptitle").alias("title_clean"))
     df = _lemma_title(df, "ptitle", lex, exc)
     return df.select("pkey", "ptitle", "title_clean", "lemma_title", numbers.positive_year("pyear").alias("pos_year"))
+
+
+def _lemma_sql(source: str) -> str:
+    """Rows of ``source`` (which has a cleaned title ``c``) with ``lemmas``."""
+    rules = ", ".join(f"({i}, '{suf}', '{rep}')" for i, (suf, rep) in enumerate(SUFFIX_RULES, start=1))
+    return f"""
+WITH src AS ({source}),
+titles AS (SELECT DISTINCT c FROM src WHERE c <> ''),
+tok AS (SELECT c, pos, string_split(c, ' ')[pos] AS token
+        FROM (SELECT c, unnest(generate_series(1, len(string_split(c, ' ')))) AS pos FROM titles)),
+exc AS (SELECT form, lemma, row_number() OVER (PARTITION BY form ORDER BY lemma) AS ord
+        FROM (SELECT DISTINCT form, lemma FROM lemma_exceptions)),
+rules(ord, suf, rep) AS (VALUES {rules}),
+cands AS (
+  SELECT c, pos, 0 AS ord, token AS cand FROM tok
+  UNION ALL SELECT t.c, t.pos, e.ord, e.lemma FROM tok t JOIN exc e ON e.form = t.token
+  UNION ALL SELECT t.c, t.pos, r.ord, left(t.token, length(t.token) - length(r.suf)) || r.rep
+            FROM tok t JOIN rules r ON ends_with(t.token, r.suf)
+            WHERE t.token NOT IN (SELECT form FROM lemma_exceptions)),
+checked AS (SELECT k.*, l.lemma IS NULL AS missing
+            FROM cands k LEFT JOIN (SELECT DISTINCT lemma FROM lexicon) l ON l.lemma = k.cand),
+best AS (SELECT c, pos, cand FROM (
+           SELECT *, row_number() OVER (PARTITION BY c, pos ORDER BY missing,
+                  CASE WHEN missing THEN 0 ELSE length(cand) END, ord, cand) AS rn FROM checked)
+         WHERE rn = 1),
+lem AS (SELECT c, list(cand ORDER BY pos) AS lemmas FROM best GROUP BY c)
+SELECT s.*, CASE WHEN s.c IS NULL THEN NULL WHEN s.c = '' THEN []::VARCHAR[] ELSE l.lemmas END AS lemmas
+FROM src s LEFT JOIN lem l ON l.c = s.c
+"""
+
+
+LEMMATIZE_TOKENS_SQL = f"""
+SELECT pkey, CASE WHEN c IS NULL THEN NULL WHEN c = '' THEN []::VARCHAR[] ELSE string_split(c, ' ') END AS tokens, lemmas
+FROM ({_lemma_sql(f"SELECT pkey, {q.clean_title('ptitle')} AS c FROM pubs")})
+"""
+
+LEMMA_TEXT_SQL = f"""
+SELECT pkey, ptitle, array_to_string(lemmas, ' ') AS lemma_title
+FROM ({_lemma_sql(f"SELECT pkey, ptitle, {q.clean_title('ptitle')} AS c FROM pubs")})
+"""
+
+TITLE_PREPARATION_SQL = f"""
+SELECT pkey, ptitle, c AS title_clean, array_to_string(lemmas, ' ') AS lemma_title, pos_year
+FROM ({_lemma_sql(f"SELECT pkey, ptitle, {q.clean_title('ptitle')} AS c, {q.positive_year('pyear')} AS pos_year "
+                  f"FROM (SELECT pkey, pyear, CASE WHEN {q.swap_rule()} THEN pauthor ELSE ptitle END AS ptitle FROM pubs)")})
+"""
