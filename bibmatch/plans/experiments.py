@@ -253,11 +253,17 @@ def load_matcher(path: str) -> GBTClassificationModel:
     return GBTClassificationModel.load(path)
 
 
-def score_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit on the labelled pairs, then score every hidden pair row (each pair
-    set runs the same way, without labels)."""
+def score_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Score every hidden pair row (each pair set runs the same way, without
+    labels) with the matcher saved by :func:`train_matcher` at ``model_path``,
+    or with one fitted here on the labelled pairs when no path is given."""
     out_dir = out_dir or storage.new_run_dir(spark, "score_pairs")
-    model, _ = _fit_all(spark, data_dir, out_dir)
+    if model_path is not None:
+        model = load_matcher(model_path)
+    else:
+        model, _ = _fit_all(spark, data_dir, out_dir)
     hidden = prepare_pair_features(
         read_hidden_pairs(spark, data_dir),
         read_records(spark, data_dir),

@@ -402,15 +402,16 @@ COLUMN_PROFILE_SQL = _profile_sql()
 
 
 def validate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every raw record; write accepted rows and quarantined rows (with
-    their reason) as two tables; return one status row per record.  The
-    counts per status are the ``status`` group sizes of the result."""
+    """Check every raw record; write accepted rows, quarantined rows (with
+    their reason) and the row count per status as tables under ``out_dir``;
+    return one status row per record."""
     pubs = read_records(spark, data_dir)
     checked = record_status(pubs, read_table(spark, data_dir, "type_names"))
     out_dir = out_dir or storage.new_run_dir(spark, "validate_records")
     stored = storage.materialize(checked, f"{out_dir}/checked")
     stored.filter(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(f"{out_dir}/accepted")
     stored.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    stored.groupBy("status").agg(F.count("*").alias("rows")).write.mode("errorifexists").parquet(f"{out_dir}/status_counts")
     return stored.select("pkey", "shard", "loaded_at", "status")
 
 

@@ -90,3 +90,16 @@ def test_lookup_broadcast_plan(spark):
     df = spark.range(100).select(F.col("id").cast("string").alias("pjournal_id"))
     plan = lookups.resolve_lookup(df, dim, "pjournal_id", "journal")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_validate_records_writes_tables(spark, small_dir, scratch):
+    import os
+
+    from bibmatch.plans.records import validate_records
+
+    out = os.path.join(scratch, "checked")
+    statuses = validate_records(spark, small_dir, out)
+    counts = {r.status: r.rows for r in spark.read.parquet(os.path.join(out, "status_counts")).collect()}
+    assert sum(counts.values()) == statuses.count()
+    assert spark.read.parquet(os.path.join(out, "accepted")).count() == counts.get("ok", 0)
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == statuses.count() - counts.get("ok", 0)

@@ -59,3 +59,12 @@ def test_threshold_sweep_laws(spark, small_dir):
     assert all(a >= b for a, b in zip(recalls, recalls[1:]))
     middle = [r for r in rows if r.threshold == 0.5][0]
     assert abs(middle.accuracy - base.accuracy) < 1e-12
+
+
+def test_score_pairs_with_saved_model(spark, small_dir, scratch):
+    fit_dir = os.path.join(scratch, "fit")
+    experiments.train_matcher(spark, small_dir, fit_dir).collect()
+    saved = experiments.score_pairs(spark, small_dir, os.path.join(scratch, "a"), os.path.join(fit_dir, "model"))
+    again = experiments.score_pairs(spark, small_dir, os.path.join(scratch, "b"), os.path.join(fit_dir, "model"))
+    cols = ["pair_set", "input_id", "key1", "key2", "probability"]
+    assert sorted(map(tuple, saved.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
