@@ -93,12 +93,17 @@ def hard_positive_review(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- holdout experiments
 
-def _labelled_features(spark: SparkSession, data_dir: str, add_features, out_dir: str) -> DataFrame:
-    """Wide labelled pairs with features, the encoded label and the split flag,
-    materialised once.  The split reads the input_id text as given."""
+def _labelled_features(
+    spark: SparkSession, data_dir: str, add_features, out_dir: str, keep_wide: bool = False
+) -> DataFrame:
+    """Labelled pairs with features, the encoded label and the split flag,
+    materialised once (with every wide column when ``keep_wide``).  The split
+    reads the input_id text as given."""
     pairs = read_train_pairs(spark, data_dir).withColumn(SPLIT_COL, matching.is_training("input_id"))
     wide = build_wide_pairs(pairs, read_records(spark, data_dir), read_lookups(spark, data_dir))
     rows = add_features(wide, label_col="label_int").filter(F.col("label_int").isNotNull())
+    if not keep_wide:
+        rows = rows.select("label_int", "features", "original_id_engineered", SPLIT_COL)
     return storage.materialize(rows, os.path.join(out_dir, "features"))
 
 
@@ -310,7 +315,7 @@ def model_error_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows the matcher gets wrong, both records side by side, with
     the model's prediction and probability."""
     out_dir = storage.new_run_dir(spark, "model_error_review")
-    rows = _labelled_features(spark, data_dir, ft.add_fuzzy_features, out_dir)
+    rows = _labelled_features(spark, data_dir, ft.add_fuzzy_features, out_dir, keep_wide=True)
     model = matching.train_matcher(_fit_rows(rows.filter(F.col(SPLIT_COL))))
     hold = rows.filter(~F.col(SPLIT_COL))
     wide_cols = [c for c in hold.columns if c.endswith(("_x", "_y")) or c in ("input_id", "key1", "key2", "label")]
