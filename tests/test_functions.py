@@ -130,3 +130,30 @@ def test_similarity_ignores_token_order(tokens, rnd):
     other = "x " + " ".join(tokens[:2])
     assert token_set_ratio(" ".join(tokens), other) == token_set_ratio(" ".join(shuffled), other)
     assert token_set_ratio(" ".join(tokens), " ".join(shuffled)) == 100
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="aZé 0|-'\t.ớ_", max_size=30), min_size=1, max_size=200))
+def test_normalize_idempotent_and_clean(spark, values):
+    import re
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    out = df.select(
+        text.normalize_letters("v").alias("once"),
+        text.normalize_letters(text.normalize_letters("v")).alias("twice"),
+    ).collect()
+    for r in out:
+        assert r.once == r.twice
+        assert re.fullmatch(r"([a-z]+( [a-z]+)*)?", r.once)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet="ab| ", max_size=6)),
+                          st.one_of(st.none(), st.text(alphabet="ab| ", max_size=6))), min_size=1, max_size=100))
+def test_swap_keeps_each_rows_values(spark, rows):
+    from bibmatch.operators.cleaning import repair_author_title
+
+    df = spark.createDataFrame(rows, "pauthor string, ptitle string")
+    out = df.transform(repair_author_title).collect()
+    for (a, t), r in zip(rows, out):
+        assert sorted([a, t], key=str) == sorted([r.pauthor, r.ptitle], key=str)
