@@ -109,3 +109,16 @@ def test_suffix_columns(spark):
     df = spark.createDataFrame([("k", "t", "a")], "pkey string, ptitle string, pauthor string")
     assert pairs.suffix_columns(df, "_x", key_as="key1").columns == ["key1", "ptitle_x", "pauthor_x"]
     assert pairs.suffix_columns(df, "_y").columns == ["pkey", "ptitle_y", "pauthor_y"]
+
+
+def test_metric_aggregates(spark):
+    from bibmatch.operators import metrics
+
+    rows = [(1, 1), (1, 0), (0, 1), (0, 0), (None, 1), (1, 1)]
+    df = spark.createDataFrame(rows, "label int, prediction int")
+    r = df.agg(
+        metrics.accuracy().alias("a"), metrics.recall().alias("r"), metrics.precision().alias("p"), metrics.row_count().alias("n")
+    ).first()
+    assert (r.n, r.a) == (6, 3 / 6)
+    assert r.r == 2 / 3
+    assert r.p == 2 / 3
