@@ -48,3 +48,15 @@ def test_hot_key_is_split(spark):
         plan = wide._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
         assert "skew=true" in plan
+
+
+def test_cleaned_records_are_shuffled_once(spark, small_dir):
+    from bibmatch.plans.pairs import wide_train_pairs
+
+    with shuffled_joins(spark):
+        wide = wide_train_pairs(spark, small_dir)
+        wide.collect()
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("SortMergeJoin") == 2
+    assert "ReusedExchange" in final
