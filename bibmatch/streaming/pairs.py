@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.numbers import numeric_id
@@ -36,7 +37,7 @@ def score_by_shared_id(pairs: DataFrame, id_sets: DataFrame) -> DataFrame:
     )
 
 
-def stream_score_pairs(
+def start_score_pairs_stream(
     spark: SparkSession,
     source: str,
     schema: StructType,
@@ -45,11 +46,13 @@ def stream_score_pairs(
     checkpoint: str,
     file_format: str = "parquet",
     files_per_trigger: int = 1,
-) -> DataFrame:
-    """Read pair files under ``source`` as a stream with a fixed ``schema``,
-    score each pair against the fixed record table (stream-static joins) and
-    append the answers, partitioned by pair set, to ``target``.  The
-    checkpoint makes a restart lose or repeat no pair."""
+    available_now: bool = False,
+    interval: str = "30 seconds",
+) -> StreamingQuery:
+    """Start a stream that reads pair files under ``source`` with a fixed
+    ``schema``, scores each pair against the fixed record table (stream-static
+    joins) and appends the answers, partitioned by pair set, to ``target``.
+    The checkpoint makes a restart lose or repeat no pair."""
     id_sets = latest_id_sets(records)
     stream = (
         spark.readStream.format(file_format)
@@ -57,14 +60,31 @@ def stream_score_pairs(
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(source)
     )
-    scored = score_by_shared_id(stream, id_sets)
-    query = (
-        scored.writeStream.format("parquet")
+    writer = (
+        score_by_shared_id(stream, id_sets)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("pair_set")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(target)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start(target)
+
+
+def stream_score_pairs(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    file_format: str = "parquet",
+    files_per_trigger: int = 1,
+) -> DataFrame:
+    """Score every pair file that has arrived under ``source`` (resuming from
+    ``checkpoint``), then return all answers so far."""
+    query = start_score_pairs_stream(
+        spark, source, schema, records, target, checkpoint, file_format, files_per_trigger, available_now=True
     )
     query.awaitTermination()
     return spark.read.parquet(target).select("pair_set", "input_id", "line")

@@ -114,3 +114,25 @@ def test_stream_score_pairs_restart(spark, scratch):
     out = stream_score_pairs(spark, os.path.join(landing, "*", "*.parquet"), pairs.schema, recs, target, ckpt)
     got = sorted((r.pair_set, r.input_id, r.line) for r in out.collect())
     assert got == [("test", 0, "True"), ("test", 1, "False"), ("validation", 0, "True"), ("validation", 1, "False")]
+
+
+def test_continuous_clean_stream(spark, scratch):
+    from bibmatch.streaming.records import start_clean_records_stream
+
+    recs, lk = _records(spark), _lookups(spark)
+    landing = os.path.join(scratch, "landing")
+    shards = sorted(r[0] for r in recs.select("shard").distinct().collect())
+    recs.filter(F.col("shard") == shards[0]).write.parquet(os.path.join(landing, "0"))
+    target = os.path.join(scratch, "clean")
+    query = start_clean_records_stream(
+        spark, os.path.join(landing, "*", "*.parquet"), recs.schema, lk, target, os.path.join(scratch, "ckpt"),
+        interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(target).count() == 3
+        recs.filter(F.col("shard") == shards[1]).write.parquet(os.path.join(landing, "1"))
+        query.processAllAvailable()
+        assert spark.read.parquet(target).count() == 5
+    finally:
+        query.stop()
