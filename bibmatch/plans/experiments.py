@@ -326,3 +326,34 @@ def model_error_review(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = scored.filter(F.col("prediction") != F.col("label").cast("double"))
     out = wrong.drop("label", "features").withColumnRenamed("label_text", "label")
     return pr.side_by_side_view(out.select(*wide_cols, "prediction", "probability"))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Labelled pairs whose label is probably wrong: an out-of-fold matcher
+    prediction made with probability at least ``confidence`` (either way) and
+    the shared-id rule agree with each other but not with the label.
+
+    Each half of the seeded split is scored by a model fitted on the other
+    half, so no pair is judged by a model that saw it."""
+    out_dir = storage.new_run_dir(spark, "suspect_labels")
+    rows = _labelled_features(spark, data_dir, ft.add_fuzzy_features, out_dir, keep_wide=True)
+    scored = None
+    for part in (True, False):
+        model = matching.train_matcher(_fit_rows(rows.filter(F.col(SPLIT_COL) != part)))
+        side = matching.score_pairs(
+            model,
+            rows.filter(F.col(SPLIT_COL) == part).select(
+                "input_id", "key1", "key2", F.col("label").alias("label_text"),
+                F.col("label_int").alias("label"), "features", "original_id_engineered",
+            ),
+        )
+        scored = side if scored is None else scored.unionByName(side)
+    rule = (F.col("original_id_engineered") == 1).cast("double")
+    confident = (F.col("probability") >= confidence) | (F.col("probability") <= 1 - confidence)
+    out = scored.filter(
+        confident & (F.col("prediction") == rule) & (F.col("prediction") != F.col("label").cast("double"))
+    )
+    return out.select(
+        "input_id", "key1", "key2", F.col("label_text").alias("label"), "probability",
+        rule.alias("rule_prediction"),
+    )

@@ -68,3 +68,12 @@ def test_score_pairs_with_saved_model(spark, small_dir, scratch):
     again = experiments.score_pairs(spark, small_dir, os.path.join(scratch, "b"), os.path.join(fit_dir, "model"))
     cols = ["pair_set", "input_id", "key1", "key2", "probability"]
     assert sorted(map(tuple, saved.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
+
+
+def test_suspect_labels_laws(spark, small_dir):
+    rows = experiments.suspect_labels(spark, small_dir).collect()
+    for r in rows:
+        predicted = 1.0 if r.probability > 0.5 else 0.0
+        assert predicted == r.rule_prediction
+        assert (1.0 if r.label == "True" else 0.0) != predicted
+        assert r.probability >= 0.95 or r.probability <= 0.05
