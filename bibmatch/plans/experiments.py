@@ -297,9 +297,7 @@ def score_unlabeled_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     model = matching.train_matcher(rows.select("label", "features"))
     model.write().save(os.path.join(out_dir, "model"))
-    hidden = storage.materialize(
-        ft.fuzzy_features(pr.attach_records(hidden_pairs, recs)), os.path.join(out_dir, "hidden_features")
-    )
+    hidden = ft.fuzzy_features(pr.attach_records(hidden_pairs, recs))
     scored = storage.materialize(
         matching.score_pairs(model, hidden).drop("raw_score"), os.path.join(out_dir, "scored")
     )
