@@ -78,6 +78,9 @@ def token_set_ratio(left: str | None, right: str | None) -> int:
     if not p1 or not p2:
         return 0
     t1, t2 = set(p1.split()), set(p2.split())
+    if t1 <= t2 or t2 <= t1:
+        # The shared tokens equal one side's tokens, so r(S, X) or r(S, Y) is 100.
+        return 100
     shared = " ".join(sorted(t1 & t2))
     x = (shared + " " + " ".join(sorted(t1 - t2))).strip()
     y = (shared + " " + " ".join(sorted(t2 - t1))).strip()
@@ -95,7 +98,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(IntegerType())
 def _token_set_score(left: pd.Series, right: pd.Series) -> pd.Series:
-    out = [token_set_ratio(a, b) for a, b in zip(left.tolist(), right.tolist())]
+    seen: dict[tuple, int] = {}
+    out = []
+    for pair in zip(left.tolist(), right.tolist()):
+        score = seen.get(pair)
+        if score is None:
+            score = seen[pair] = token_set_ratio(*pair)
+        out.append(score)
     return pd.Series(out, dtype="int32")
 
 

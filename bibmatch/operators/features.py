@@ -216,9 +216,11 @@ def add_overlap_features(wide: DataFrame, label_col: str = "label") -> DataFrame
 
 
 def feature_output(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Pair keys, the label (null for unlabelled pair lists), the feature
+    columns and the vector, so every pair list gives the same schema."""
     keys = pair_key_columns(df)
-    label = ["label"] if "label" in df.columns else []
-    return df.select(*keys, *label, *FEATURE_COLUMNS, "features", *(extra or []))
+    label = F.col("label") if "label" in df.columns else F.lit(None).cast("int").alias("label")
+    return df.select(*keys, label, *FEATURE_COLUMNS, "features", *(extra or []))
 
 
 def fuzzy_features(wide: DataFrame, extra: list[str] | None = None) -> DataFrame:
