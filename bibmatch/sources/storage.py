@@ -25,19 +25,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     then also registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master or ""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = context.getCheckpointDir()
+    if root:
+        return root
+    master = context.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "written tables and checkpoints survive the loss of an executor"
         )
     root = tempfile.mkdtemp(prefix="bibmatch-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

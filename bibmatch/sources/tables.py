@@ -37,8 +37,12 @@ def spread(df: DataFrame, min_partitions: int | None = None, few_splits: int = F
     cheap; inputs with more splits, as any large table has, are returned
     unchanged and get no extra shuffle."""
     spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        n = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD layer (Spark Connect) leave splitting to the server.
+        return df
     if n < wanted and n <= few_splits:
         return df.repartition(wanted)
     return df
