@@ -103,3 +103,44 @@ def test_validate_records_writes_tables(spark, small_dir, scratch):
     assert sum(counts.values()) == statuses.count()
     assert spark.read.parquet(os.path.join(out, "accepted")).count() == counts.get("ok", 0)
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == statuses.count() - counts.get("ok", 0)
+
+
+def test_latest_record_versions_tie_rule(spark):
+    import datetime as dt
+
+    from bibmatch.operators.versions import latest_record_versions
+
+    t1, t2 = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    rows = [
+        # Same time and shard: the row with a null first differing column wins.
+        ("k1", "Ann", "T", "records-0001.csv", t2),
+        ("k1", None, "T", "records-0001.csv", t2),
+        # A greater shard wins a time tie; an older re-export in a later shard loses.
+        ("k2", "A", "T", "records-0001.csv", t2),
+        ("k2", "B", "T", "records-0002.csv", t2),
+        ("k3", "new", "T", "records-0001.csv", t2),
+        ("k3", "late", "T", "records-0003.csv", t1),
+        # Exact repeats collapse to one row.
+        ("k4", "x", "y", "records-0001.csv", t1),
+        ("k4", "x", "y", "records-0001.csv", t1),
+    ]
+    df = spark.createDataFrame(rows, "pkey string, pauthor string, ptitle string, shard string, loaded_at timestamp")
+    out = {r.pkey: r for r in latest_record_versions(df).collect()}
+    assert len(out) == 4
+    assert out["k1"].pauthor is None
+    assert out["k2"].pauthor == "B"
+    assert out["k3"].pauthor == "new"
+    assert (out["k4"].pauthor, out["k4"].ptitle) == ("x", "y")
+
+
+def test_lookup_coverage_counts(spark):
+    from bibmatch.operators.lookups import lookup_coverage
+
+    dim = spark.createDataFrame([(0, None), (3, "Three")], "id bigint, name string")
+    df = spark.createDataFrame(
+        [("3",), ("3.0",), ("0",), ("9",), (" 9 ",), ("x",), ("",), (None,)], "pjournal_id string"
+    )
+    r = lookup_coverage(df, {"pjournal_id": dim}).first()
+    assert r.id_column == "pjournal_id"
+    assert (r.filled_rows, r.resolved_rows, r.null_name_rows) == (6, 3, 1)
+    assert (r.unresolved_rows, r.distinct_unresolved) == (3, 2)
