@@ -144,3 +144,15 @@ def test_lookup_coverage_counts(spark):
     assert r.id_column == "pjournal_id"
     assert (r.filled_rows, r.resolved_rows, r.null_name_rows) == (6, 3, 1)
     assert (r.unresolved_rows, r.distinct_unresolved) == (3, 2)
+
+
+def test_column_profile_counts(spark):
+    from bibmatch.operators.profile import column_profile
+
+    df = spark.createDataFrame(
+        [("a", None), ("A", None), ("a", None), (" \t", None), ("", None)], "x string, empty string"
+    )
+    out = {r.column_name: r for r in column_profile(df).collect()}
+    x, empty = out["x"], out["empty"]
+    assert (x.rows, x.nulls, x.blanks, x.distinct_values, x.max_length) == (5, 0, 2, 4, 2)
+    assert (empty.rows, empty.nulls, empty.blanks, empty.distinct_values, empty.max_length) == (5, 5, 0, 0, None)
