@@ -122,3 +122,31 @@ def test_metric_aggregates(spark):
     assert (r.n, r.a) == (6, 3 / 6)
     assert r.r == 2 / 3
     assert r.p == 2 / 3
+
+
+def test_pair_status_precedence(spark):
+    from bibmatch.operators.validation import pair_status
+
+    rows = [
+        ("train", "1", "a", "b", "True"),
+        ("train", "x1", "a", "b", "True"),
+        ("train", "2", "a", "b", "True"),
+        ("train", "2", "a", "b", "False"),
+        ("train", "3", "a", "zz", "True"),
+        ("train", "4", "a", "b", "true"),
+        ("train", "5", "a", "b", None),
+        ("test", "2", "a", "b", None),
+    ]
+    prs = spark.createDataFrame(rows, "pair_set string, input_id string, key1 string, key2 string, label string")
+    keys = spark.createDataFrame([("a",), ("b",)], "pkey string")
+    got = sorted(((r.pair_set, r.input_id, r.label, r.status) for r in pair_status(prs, keys).collect()), key=str)
+    assert got == sorted([
+        ("train", "1", "True", "ok"),
+        ("train", "x1", "True", "bad_id"),
+        ("train", "2", "True", "repeated_id"),
+        ("train", "2", "False", "repeated_id"),
+        ("train", "3", "True", "unknown_key"),
+        ("train", "4", "true", "bad_label"),
+        ("train", "5", None, "bad_label"),
+        ("test", "2", None, "ok"),
+    ], key=str)
