@@ -156,3 +156,29 @@ def test_column_profile_counts(spark):
     x, empty = out["x"], out["empty"]
     assert (x.rows, x.nulls, x.blanks, x.distinct_values, x.max_length) == (5, 0, 2, 4, 2)
     assert (empty.rows, empty.nulls, empty.blanks, empty.distinct_values, empty.max_length) == (5, 5, 0, 0, None)
+
+
+def test_record_status_precedence(spark):
+    from bibmatch.operators.validation import ID_COLUMNS, record_status
+
+    cols = ["pkey", "pyear", *ID_COLUMNS]
+    def row(pkey, pyear, ptype_id="1", journal=None):
+        values = {"pkey": pkey, "pyear": pyear, "ptype_id": ptype_id, "pjournal_id": journal}
+        return tuple(values.get(c) for c in cols)
+
+    rows = [
+        row("k1", "2019.0"),
+        row("  ", "n/a"),
+        row("k2", "n/a"),
+        row("k3", " 2019 ", journal="812.5"),
+        row("k4", "", ptype_id="11"),
+        row("k5", None, ptype_id="x"),
+        row("k6", "2019", ptype_id=None, journal="812.0"),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    types = spark.createDataFrame([(1, "book")], "id bigint, name string")
+    got = {r.pkey: r.status for r in record_status(df, types).collect()}
+    assert got == {
+        "k1": "ok", "  ": "empty_key", "k2": "bad_year", "k3": "bad_lookup_id",
+        "k4": "unknown_type", "k5": "bad_lookup_id", "k6": "ok",
+    }
