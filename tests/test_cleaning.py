@@ -182,3 +182,15 @@ def test_record_status_precedence(spark):
         "k1": "ok", "  ": "empty_key", "k2": "bad_year", "k3": "bad_lookup_id",
         "k4": "unknown_type", "k5": "bad_lookup_id", "k6": "ok",
     }
+
+
+def test_year_outcomes(spark):
+    from bibmatch.plans.records import year_outcome
+
+    values = ["2019", "+2019", " 2019.0 ", "-0.5", "2019.50", ".5", ".", "n/a", "", "1e3", None]
+    df = spark.createDataFrame([(v,) for v in values], "pyear string")
+    got = [r[0] for r in df.select(year_outcome()).collect()]
+    assert got == [
+        "whole", "whole", "whole", "negative", "fractional", "fractional",
+        "unparsable", "unparsable", "unparsable", "unparsable", "null",
+    ]
