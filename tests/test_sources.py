@@ -117,3 +117,14 @@ def test_main_job_from_exported_files(spark, scratch):
     types = {r.key2: r.source_type_y for r in wide.collect()}
     assert types["journals/b/Y1"] == "article"
     assert wide.filter("key1 = 'conf/a/X1'").first().source_type_x == "incollection"
+
+
+def test_lookup_layout_detection_pretty_printed(spark, scratch):
+    rows_path = os.path.join(scratch, "rows_pretty.json")
+    with open(rows_path, "w") as fh:
+        fh.write("\n\n  " + json.dumps([{"id": 7, "name": "Seven"}], indent=2))
+    cols_path = os.path.join(scratch, "cols_pretty.json")
+    with open(cols_path, "w") as fh:
+        fh.write("\n" + json.dumps({"id": {"a": 1, "b": 2}, "name": {"a": "x", "b": None}}, indent=2))
+    assert sorted(map(tuple, files.scan_lookup(spark, rows_path).collect())) == [(7, "Seven")]
+    assert sorted(map(tuple, files.scan_lookup(spark, cols_path).collect())) == [(1, "x"), (2, None)]
