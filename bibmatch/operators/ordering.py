@@ -43,13 +43,17 @@ def restore_input_order(
         .orderBy(F.col("_bucket").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    keys = [*within, "_bucket"]
     offsets = counts.select(
-        *within, "_bucket", F.coalesce(F.sum("_n").over(offset_w), F.lit(0)).alias("_offset")
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(offset_w), F.lit(0)).alias("_offset"),
     )
     inner_w = Window.partitionBy(*within, "_bucket").orderBy(F.col(id_col).asc_nulls_last())
     ranked = df.withColumn("_inner", F.row_number().over(inner_w))
-    out = ranked.join(offsets, [*within, "_bucket"], "left").withColumn(
+    # Null-safe keys: ids that are not numbers share the null bucket, ranked last.
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
+    out = ranked.join(offsets, cond, "left").withColumn(
         "position", (F.col("_offset") + F.col("_inner")).cast("bigint")
     )
-    out = out.drop("_bucket", "_inner", "_offset")
+    out = out.drop("_bucket", "_inner", "_offset", *[f"_o{i}" for i in range(len(keys))])
     return out.orderBy(*within, "position")

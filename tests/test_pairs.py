@@ -150,3 +150,16 @@ def test_pair_status_precedence(spark):
         ("train", "5", None, "bad_label"),
         ("test", "2", None, "ok"),
     ], key=str)
+
+
+def test_restore_input_order_across_buckets(spark):
+    import random
+
+    rnd = random.Random(7)
+    ids = rnd.sample(range(0, 5000), 400)
+    rows = [(str(i),) for i in ids] + [("x",), (None,)]
+    df = spark.createDataFrame(rows, "input_id string")
+    out = restore_input_order(df, bucket_width=64).collect()
+    assert [r.position for r in out] == list(range(1, len(rows) + 1))
+    assert [r.input_id for r in out[:400]] == sorted(ids)
+    assert [r.input_id for r in out[400:]] == [None, None]
