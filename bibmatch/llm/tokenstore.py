@@ -121,7 +121,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids", "ids_crc32"],
                 )
 
-    placed = blocks.join(part_starts(blocks), "part").withColumn("start", F.col("part_start") + F.col("before"))
+    # One row for each task that wrote the blocks, so it is broadcast.
+    placed = blocks.join(F.broadcast(part_starts(blocks)), "part").withColumn("start", F.col("part_start") + F.col("before"))
     return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary, ids_crc32 long")
 
 
