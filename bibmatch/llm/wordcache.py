@@ -49,11 +49,16 @@ class _Words(dict):
         self.encode, self.ids, self.ends = encode, array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
+        ids = self.encode(word)  # may look up parts of the word
         self[word] = number = len(self.ends) - 1
-        self.ids.extend(self.encode(word))
+        self.ids.extend(ids)
         self.ends.append(len(self.ids))
         return number
 
+    def ids_of(self, word: str) -> array:
+        number = self[word]
+        return self.ids[self.ends[number]:self.ends[number + 1]]
+
 
 def take_ranges(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges ``flat[start:start + size]``, one after the other."""
@@ -66,7 +71,7 @@ class WordCache:
     with ``add_special_tokens=False``.  The cache starts anew when it holds
     ``max_words`` words, which bounds its memory."""
 
-    def __init__(self, spec: str, max_words: int = 600_000, encode_long=None, long_chars: int = 256):
+    def __init__(self, spec: str, max_words: int = 1_000_000, encode_long=None, long_chars: int = 256):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -75,7 +80,7 @@ class WordCache:
         self.max_words, self.encode_long, self.long_chars = max_words, encode_long, long_chars
         self.drops_space = self._library(" a") == self._library("a")
         self.find = re.compile(f"[^{WHITE}]+" if self.drops_space else f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = self.drops_space and self._library("Aa") == self._library("aa")
         self.words = _Words(self._encode)
 
     def _library(self, text: str) -> list[int]:
@@ -86,18 +91,25 @@ class WordCache:
             return self.encode_long(self.tokenizer, word)
         # A plain word with closing punctuation splits into these two parts
         # under the tokenizer's pattern; only the merges are left to do.
-        text = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+        text = word
+        if self.tokenizer.normalizer and not (self.lowers and word.isascii() and word.islower()):
+            text = self.tokenizer.normalizer.normalize_str(word)
+        if text[0] == "\n" and text[1:2].isalpha():  # a line break before a letter stands alone
+            return self.words.ids_of("\n") + self.words.ids_of(text[1:])
         stem = text.rstrip(".,;:!?")
         core = stem.removeprefix(" ")
         if not core.isalpha() or max(core) > "\u052f":
             return self._library(word)
-        parts = [stem, text[len(stem):]]
-        return [t.id for part in parts if part for t in self.tokenizer.model.tokenize(in_letters(part))]
+        if stem != text:
+            return self.words.ids_of(stem) + self.words.ids_of(text[len(stem):])
+        return [t.id for t in self.tokenizer.model.tokenize(in_letters(stem))]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and the number of ids of each text."""
         if len(self.words) > self.max_words:
             self.words = _Words(self._encode)
+        if self.lowers:  # fewer words; the library treats a final sigma differently
+            texts = [t if "Σ" in t or "<|" in t else t.lower() for t in texts]
         words = [self.find(t) for t in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
