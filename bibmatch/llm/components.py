@@ -1,0 +1,37 @@
+"""Connected components of a graph whose edges are spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bibmatch.sources.storage import materialize, new_run_dir
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to, for every
+    node with an edge in ``a``, ``b`` (in any order, repeats allowed).
+
+    Alternates two steps until nothing changes: each node links its larger
+    neighbours, then its smaller ones, to the smallest node around it.  The
+    number of rounds grows with the logarithm of a component's size."""
+    spark = edges.sparkSession
+
+    def stored(found: DataFrame) -> tuple[DataFrame, tuple]:
+        table = materialize(found.filter("a > b").distinct(), new_run_dir(spark, "edges"))
+        state = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        return table, tuple(state)
+
+    links, state = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while True:
+        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = around.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links, now = stored(smaller.unionByName(lowest.select("a", F.col("m").alias("b"))))
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
