@@ -190,16 +190,22 @@ def _linked(sets: list[np.ndarray], left: int, similar) -> np.ndarray:
             return root
 
 
+def meeting_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members (``doc_id``) of each ``family`` into blocks, and repeat
+    each member for every pair of blocks (``low``, ``high``) it belongs to, so
+    that each pair of members meets and no group exceeds two blocks."""
+    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    members = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # A member meets every block of its family once, its own included.
+    meets = members.select("doc_id", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return meets.select("doc_id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+
+
 def _compare(docs: DataFrame, families: DataFrame, set_of, test_of) -> DataFrame:
     """Compare all documents of each family, block by block, and return edges
     that connect those that link.  ``set_of(row)`` gives the set of a row of
     ``docs``, ``test_of(rows)`` the test for ``_linked``."""
-    members = families.select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
-    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    # A document meets every block of its family once, its own included.
-    meets = members.select("doc_id", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    meets = meets.select("doc_id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+    meets = meeting_blocks(families.select(F.col("node").alias("doc_id"), F.col("root").alias("family")))
 
     def compare(batches):
         group, rows = None, []
