@@ -28,7 +28,7 @@ from bibmatch.sources.tables import read_table
 find_words = re.compile(r"[^\x20\x09-\x0D]+").findall
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SLOTS = 1 << 22  # of the frequency sketch
-PAIRED = 12  # a prefix shingle of more documents joins them as a family at once
+PAIRED = 128  # a prefix shingle of more documents joins them as a family at once
 BLOCK = 1024  # documents on either side of a comparison
 MAX_WORDS = 600_000
 _HASHES: dict[str, int] = {}
@@ -70,7 +70,7 @@ def _sketch(docs: DataFrame, size: int) -> np.ndarray:
             for _, texts in text_slices(batch, "text"):
                 found = np.concatenate([np.empty(0, np.uint64), *(shingles(t, size) for t in texts)])
                 total += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(total >= 4 + 4 * total.mean())
+        slots = np.flatnonzero(total >= 2 + 1.5 * total.mean())
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 
     classes = np.zeros(SLOTS, np.uint8)
