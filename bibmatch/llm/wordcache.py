@@ -71,13 +71,14 @@ class WordCache:
     with ``add_special_tokens=False``.  The cache starts anew when it holds
     ``max_words`` words, which bounds its memory."""
 
-    def __init__(self, spec: str, max_words: int = 1_000_000, encode_long=None, long_chars: int = 256):
+    def __init__(self, spec: str, max_words: int = 1_000_000, long_chars: int = 256):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.max_words, self.encode_long, self.long_chars = max_words, encode_long, long_chars
+        self.max_words, self.long_chars = max_words, long_chars
+        self.encode_long = None  # set to encode words of more than ``long_chars`` characters another way
         self.drops_space = self._library(" a") == self._library("a")
         self.find = re.compile(f"[^{WHITE}]+" if self.drops_space else f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.lowers = self.drops_space and self._library("Aa") == self._library("aa")
@@ -88,7 +89,7 @@ class WordCache:
 
     def _encode(self, word: str) -> list[int]:
         if self.encode_long is not None and len(word) > self.long_chars:
-            return self.encode_long(self.tokenizer, word)
+            return self.encode_long(word)
         # A plain word with closing punctuation splits into these two parts
         # under the tokenizer's pattern; only the merges are left to do.
         text = word
@@ -122,9 +123,9 @@ class WordCache:
 
 
 @lru_cache(maxsize=2)
-def shared_cache(spec: str, encode_long=None) -> WordCache:
+def shared_cache(spec: str) -> WordCache:
     """One cache for all tasks that a worker process runs."""
-    return WordCache(spec, encode_long=encode_long)
+    return WordCache(spec)
 
 
 def text_slices(batch, text_col: str, chars: int = SLICE_CHARS):
