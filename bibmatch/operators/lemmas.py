@@ -10,7 +10,7 @@ Plan, with three shuffles whatever the number of tokens:
 1. distinct token arrays (repeated titles are lemmatised once);
 2. each array is exploded by position, candidates are generated with
    built-in expressions and checked against the lexicon and exception list
-   by broadcast joins (both are word lists of checked size);
+   by joins (both are word lists that Spark broadcasts while small);
 3. one grouping per array sorts its candidates by (position, not found,
    length, order) and keeps the first per position, which rebuilds the
    lemma array in token order; the result joins back to the rows.
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lookups import bounded_broadcast
 
 # English noun suffix rules, applied once to the word end, in this order.
 SUFFIX_RULES = [
@@ -57,7 +56,7 @@ def lemmatize_keyed(
     a key column into its token array."""
     distinct = keys.select(F.col(key_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
     exploded = distinct.select("_key", F.posexplode(tokens(F.col("_key"))).alias("pos", "token"))
-    exc = bounded_broadcast(
+    exc = (
         exceptions.groupBy(F.col("form").alias("token")).agg(
             F.array_sort(F.collect_set("lemma")).alias("_exc")
         )
@@ -70,7 +69,7 @@ def lemmatize_keyed(
         "_key", "pos",
         F.explode(F.concat(F.array(F.struct(F.lit(0).alias("ord"), t.alias("cand"))), others)).alias("c"),
     ).select("_key", "pos", F.col("c.ord").alias("ord"), F.col("c.cand").alias("cand"))
-    lex = bounded_broadcast(lexicon.select(F.col("lemma").alias("cand"), F.lit(True).alias("_found")).distinct())
+    lex = (lexicon.select(F.col("lemma").alias("cand"), F.lit(True).alias("_found")).distinct())
     checked = cands.join(lex, "cand", "left")
     missing = F.col("_found").isNull()
     ranked = F.struct(

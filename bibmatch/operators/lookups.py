@@ -8,26 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.numbers import whole_number
 from ..sources.tables import LOOKUPS
 
-# Lookups above this many rows are left to the planner (shuffle join)
-# instead of being broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Record id column -> resolved name column.
 ID_TO_NAME = {id_col: name_col for id_col, name_col in LOOKUPS.values()}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be small."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def resolve_lookup(
     df: DataFrame,
     lookup: DataFrame,
     id_col: str,
     name_col: str,
-    broadcast_lookup: bool = True,
 ) -> DataFrame:
     """Replace ``id_col`` by the lookup ``name`` whose ``id`` equals its whole
     numeric value (``812`` and ``812.0`` match 812; fractions, non-numbers,
@@ -38,8 +27,6 @@ def resolve_lookup(
     key = f"_{id_col}_key"
     # Lookup ids are unique, so each record row matches at most one name.
     dim = lookup.select(F.col("id").alias(key), F.col("name").alias(name_col))
-    if broadcast_lookup:
-        dim = bounded_broadcast(dim)
     cols = [name_col if c == id_col else c for c in df.columns]
     joined = df.withColumn(key, whole_number(id_col)).join(dim, key, "left")
     return joined.select(*cols)
@@ -47,8 +34,8 @@ def resolve_lookup(
 
 def resolve_lookups(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Star join of the record table with its five lookups; each id column
-    is replaced in place by its name column.  Every lookup is broadcast after
-    a size check, so the record table is never shuffled."""
+    is replaced in place by its name column.  Spark broadcasts a lookup
+    by its size in bytes, so the record table is not shuffled for small ones."""
     for id_col, lookup in lookups.items():
         df = resolve_lookup(df, lookup, id_col, ID_TO_NAME[id_col])
     return df
@@ -56,12 +43,12 @@ def resolve_lookups(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
 
 def lookup_coverage(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Per id column: filled, resolved, null-name, unresolved rows and the
-    number of distinct unresolved texts.  One broadcast join per lookup and a
+    number of distinct unresolved texts.  One join per lookup and a
     single aggregation pass per column."""
     parts = []
     for id_col, lookup in lookups.items():
         key = "_key"
-        dim = bounded_broadcast(
+        dim = (
             lookup.select(F.col("id").alias(key), F.col("name"), F.lit(True).alias("_hit"))
         )
         base = df.select(F.col(id_col).alias("_raw"), whole_number(id_col).alias(key)).withColumn(

@@ -11,6 +11,7 @@ from ..operators import matching, metrics, pairs as pr, review
 from ..operators.ordering import restore_input_order as order_by_input
 from ..operators.validation import pair_status
 from ..sources import sinks, storage
+from ..sources.sinks import check_positional
 from ..sources.tables import read_hidden_pairs, read_records, read_train_pairs
 from . import sqltext as q
 from .records import CLEAN_RECORDS_SQL, cleaned
@@ -326,22 +327,6 @@ def shared_id_predictions(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.when(F.col("_hit"), 1.0).otherwise(0.0)).drop("_hit")
 
 
-def check_positional(pairs: DataFrame) -> None:
-    """Refuse a pair set whose input_id repeats or is not a whole number."""
-    bad = (
-        pairs.groupBy("pair_set", "input_id")
-        .agg(F.count("*").alias("n"))
-        .filter((F.col("n") > 1) | F.col("input_id").isNull() | ~F.col("input_id").rlike("^[0-9]+$"))
-        .select("pair_set")
-        .distinct()
-        .limit(10)
-        .collect()
-    )
-    if bad:
-        sets = sorted(r["pair_set"] for r in bad)
-        raise ValueError(f"pair sets with repeated or non-numeric input ids: {sets}")
-
-
 def write_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shared-id rule answers for the hidden pair sets, written as one
     headerless text folder per pair set (parts in position order)."""

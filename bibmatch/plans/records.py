@@ -150,7 +150,7 @@ FROM pubs GROUP BY shard
 
 def bucket_source_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw type name of each record and the canonical type it buckets to."""
-    types = lk.bounded_broadcast(
+    types = (
         read_table(spark, data_dir, "type_names").select(F.col("id").alias("_tid"), F.col("name").alias("type_name"))
     )
     df = read_records(spark, data_dir).select("pkey", "ptype_id", numbers.whole_number("ptype_id").alias("_tid"))

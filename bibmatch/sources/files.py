@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import whole_number
+from ..operators.sets import union_shards
 
 
 def _csv_reader(spark: SparkSession, multi_line: bool):
@@ -19,16 +20,20 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
     )
 
 
-def scan_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a folder (or glob) of headered CSV record shards, all columns as
-    text, binding columns by header name.  The unnamed first column becomes
-    ``original_id``.  ``multi_line`` allows quoted newlines but stops files
-    from being split across tasks."""
-    df = _csv_reader(spark, multi_line).csv(path)
-    first = df.columns[0]
-    if first in ("", "_c0"):
-        df = df.withColumnRenamed(first, "original_id")
-    return df
+    text.  Each shard's columns are bound by its own header, so shards may order
+    them differently or lack some (null there).  The unnamed first column
+    becomes ``original_id``.  ``multi_line`` keeps quoted newlines inside their
+    row; without it a file is split across tasks."""
+    layouts: dict[tuple, list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        layouts.setdefault(tuple(_csv_reader(spark, multi_line).csv(file).columns), []).append(file)
+    shards = []
+    for columns, files in layouts.items():
+        df = _csv_reader(spark, multi_line).csv(files)
+        shards.append(df.withColumnRenamed(columns[0], "original_id") if columns[0] in ("", "_c0") else df)
+    return union_shards(shards)
 
 
 def scan_pairs(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

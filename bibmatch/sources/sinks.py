@@ -52,10 +52,27 @@ def sink_predictions(df: DataFrame, path: str) -> None:
     write_csv(plain_numbers(df), path)
 
 
+def check_positional(pairs: DataFrame) -> None:
+    """Refuse a pair set whose input_id repeats or is not a whole number."""
+    bad = (
+        pairs.groupBy("pair_set", "input_id")
+        .agg(F.count("*").alias("n"))
+        .filter((F.col("n") > 1) | F.col("input_id").isNull() | ~F.col("input_id").rlike(r"^[0-9]+\z"))
+        .select("pair_set")
+        .distinct()
+        .limit(10)
+        .collect()
+    )
+    if bad:
+        sets = sorted(r["pair_set"] for r in bad)
+        raise ValueError(f"pair sets with repeated or non-numeric input ids: {sets}")
+
+
 def submission_lines(scored: DataFrame, prediction_col: str = "prediction") -> DataFrame:
     """``input_id``, ``position`` and ``line`` (``True``/``False``) in numeric
     input_id order.  Refuses repeated or non-numeric input ids, which would
     shift every later line of a positional file."""
+    check_positional(scored if "pair_set" in scored.columns else scored.withColumn("pair_set", F.lit("pairs")))
     ordered = restore_input_order(scored)
     return ordered.select(
         "input_id",

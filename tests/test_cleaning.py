@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bibmatch.sources.tables import read_lookups
 from bibmatch.operators import cleaning, lookups
 from bibmatch.operators.review import drop_empty_columns, drop_incomplete_columns, fill_nulls_by_type
 
@@ -85,8 +86,9 @@ def test_drop_columns_and_fill(spark):
     assert (filled.n, filled.s) == (0, "")
 
 
-def test_lookup_broadcast_plan(spark):
-    dim = spark.createDataFrame([(3, "Three")], "id bigint, name string")
+def test_lookup_broadcast_plan(spark, small_dir):
+    """Spark knows the size of a stored lookup and broadcasts it by itself."""
+    dim = read_lookups(spark, small_dir)["pjournal_id"]
     df = spark.range(100).select(F.col("id").cast("string").alias("pjournal_id"))
     plan = lookups.resolve_lookup(df, dim, "pjournal_id", "journal")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
