@@ -76,7 +76,8 @@ def cut_windows(stream: DataFrame, length: int = 1024, with_ids: bool = True) ->
     window and run of adjacent documents: ``sequence_id``, ``n_ids``, ``ids``
     (32-bit little-endian; null unless ``with_ids``) and its ``pieces``.  Rows
     with fewer than ``length`` ids are boundary records."""
-    placed = stream.join(part_starts(stream), "part").select(
+    # One row for each task that wrote the stream, so it is broadcast.
+    placed = stream.join(F.broadcast(part_starts(stream)), "part").select(
         "doc_id", (F.col("part_start") + F.col("before")).alias("at"), "n_ids", "ids"
     )
 
