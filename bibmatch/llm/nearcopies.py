@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ from bibmatch.sources.tables import read_table
 
 find_words = re.compile(r"[^\x20\x09-\x0D]+").findall
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-SLOTS = 1 << 22  # of the frequency sketch
-PAIRED = 128  # a prefix shingle of more documents joins them as a family at once
+PAIRED = 32  # a prefix shingle of more documents joins them as a family at once
+MOST_MATCHES = 6  # shared prefix shingles asked for at most
 BLOCK = 1024  # documents on either side of a comparison
 MAX_WORDS = 600_000
 _HASHES: dict[str, int] = {}
@@ -60,103 +59,76 @@ def overlap_needed(n, percent: int):
     return -(-n * percent // 100)
 
 
-def _sketch(docs: DataFrame, size: int) -> np.ndarray:
-    """Rough frequency classes of shingles by hash slot (4 MB, whatever the
-    corpus): every task reports the slots that it fills well above average."""
-
-    def count(batches):
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for _, texts in text_slices(batch, "text"):
-                found = np.concatenate([np.empty(0, np.uint64), *(shingles(t, size) for t in texts)])
-                total += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(total >= 2 + 1.5 * total.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    classes = np.zeros(SLOTS, np.uint8)
-    counted = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.log2(F.sum("n")).cast("int").alias("c")).toArrow()
-    classes[np.asarray(counted.column("slot"))] = np.asarray(counted.column("c"))
-    return classes
-
-
-def prefix(found: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """A document's prefix and how many of its shingles a partner must share."""
-    n, needed = len(found), overlap_needed(len(found), percent)
-    rank = classes[(found % np.uint64(SLOTS)).astype(np.int64)]
-    order = np.lexsort((found, rank))
-    base = n - needed
-    # The expected number of candidates decides how much longer it gets.
-    cost = float(np.exp2(rank[order[:base + 1]].astype(np.float64)).mean()) if n else 0
-    matches = min(needed, 3 if cost < 4 else 4 if cost < 64 else 6)
-    return found[order[:base + matches]], matches
-
-
-def _postings(docs: DataFrame, classes, size: int, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, a digest of the set, prefix and matches."""
+def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document ``n_shingles``, a digest of its set, and in ``tokens`` the
+    smallest hashes: those of a fixed share of all shingles (``n_ranked``), and
+    more where these are fewer than the longest prefix."""
+    # Half as many again as a prefix needs, so few documents run short.
+    share = np.uint64(min(2**64 - 1, 3 * (100 - percent) * 2**64 // 200))
 
     def run(batches):
         for batch in batches:
             for first, texts in text_slices(batch, "text"):
                 sets = [shingles(t, size) for t in texts]
-                found = [prefix(s, classes.value, percent) for s in sets]
+                ranked = [int(np.searchsorted(s, share)) for s in sets]
+                tokens = [s[:max(n, len(s) - overlap_needed(len(s), percent) + MOST_MATCHES)].view(np.int64) for s, n in zip(sets, ranked)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([p.view(np.int64) for p, _ in found], pa.list_(pa.int64())), pa.array([m for _, m in found], pa.int32())],
-                    ["doc_id", "n_shingles", "digest", "prefix", "matches"],
+                     pa.array(ranked, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "n_ranked", "tokens"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, prefix array<long>, matches int")
-
-
-def _candidates(batches: Iterator, percent: int) -> Iterator:
-    """Candidate edges from postings sorted by shingle: all pairs of a short
-    list, or one edge to the first document from each of a long one (``need``
-    1: they are a family at once)."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("need", pa.int32())])
-    rest = None
-    hub = hub_token = None
-
-    def pairs(token, doc, n, matches):
-        nonlocal hub, hub_token
-        starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-        sizes = np.diff(np.append(starts, len(token)))
-        out = []
-        long_ = (sizes > PAIRED) | (token[starts] == hub_token if hub_token is not None else False)
-        for s, z in zip(starts[long_], sizes[long_]):
-            if token[s] != hub_token:
-                hub_token, hub = token[s], doc[s]
-            out.append((np.full(z, hub), doc[s:s + z], np.ones(z, np.int32)))
-        starts, sizes = starts[~long_], sizes[~long_]
-        for gap in range(1, PAIRED):
-            at = np.flatnonzero(token[gap:] == token[:-gap]) if gap < len(token) else np.empty(0, np.int64)
-            at = at[np.isin(token[at], token[starts])] if len(at) else at
-            if not len(at):
-                break
-            x, y = at, at + gap
-            near = np.minimum(n[x], n[y]) * 100 >= np.maximum(n[x], n[y]) * percent
-            x, y = x[near], y[near]
-            out.append((doc[x], doc[y], np.minimum(matches[x], matches[y])))
-        if out:
-            a, b, need = (np.concatenate(c) for c in zip(*out))
-            keep = a != b
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)[keep]), pa.array(np.minimum(a, b)[keep]), pa.array(need[keep].astype(np.int32))], schema=schema)
-
-    for batch in batches:
-        columns = [np.asarray(c) for c in batch.columns]
-        if rest is not None:
-            columns = [np.concatenate(c) for c in zip(rest, columns)]
-        token = columns[0]
-        if not len(token):
-            continue
-        # The last list may go on in the next batch; a long one need not wait.
-        cut = int(np.searchsorted(token, token[-1]))
-        cut = len(token) if len(token) - cut > PAIRED or token[-1] == hub_token else cut
-        rest = [c[cut:] for c in columns] if cut < len(token) else None
-        if cut:
-            yield from pairs(*(c[:cut] for c in columns))
-    if rest is not None:
-        yield from pairs(*rest)
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, n_ranked long, tokens array<long>")
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``prefix`` and ``matches``, how many shingles of
+    it a partner must share.
+
+    All documents order their shingles alike: the ranked share by the number of
+    documents that hold them, then the rest by hash.  Shingles of one document
+    take their places in the order but are left out of ``prefix``, as they
+    match nothing; so are documents that have no others."""
+    # Only a shingle past the ranked share needs its place.
+    place = F.when(F.col("at") >= F.col("n_ranked"), F.col("at"))
+    tokens = sets.select("doc_id", "n_ranked", F.posexplode("tokens").alias("at", "token")).select("doc_id", "token", place.alias("at"))
+    held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    shared = tokens.join(held, "token").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("at").isNull(), F.struct("held", "token")))).alias("ranked"),
+        F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "token"))).alias("late"),
+    )
+    rows = shared.join(sets.select("doc_id", "n_shingles", "n_ranked"), "doc_id")
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    single = F.col("n_ranked") - F.size("ranked")
+    rows = rows.select("*", needed.alias("needed"), (F.col("n_shingles") - needed).alias("base"), single.alias("single"))
+    # The expected number of candidates decides how much longer it gets.
+    first = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.col("base") + 1 - F.col("single")).cast("int"))
+    cost = F.aggregate(first, F.lit(0).cast("long"), lambda total, t: total + t["held"]) / (F.col("base") + 1)
+    matches = F.least("needed", F.when(cost < 1, 3).when(cost < 16, 4).otherwise(MOST_MATCHES)).cast("int")
+    rows = rows.withColumn("matches", matches).withColumn("length", F.col("base") + F.col("matches"))
+    early = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.col("length") - F.col("single")).cast("int"))
+    late = F.filter("late", lambda t: t["at"] < F.col("length"))
+    prefix = F.concat(F.transform(early, lambda t: t["token"]), F.transform(late, lambda t: t["token"]))
+    return rows.select("doc_id", "n_shingles", "matches", prefix.alias("prefix")).filter(F.size("prefix") > 0)
+
+
+def candidates(found: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` between documents that share enough of their prefixes.
+    A shingle of more than ``PAIRED`` documents links each to the first of
+    them instead of pairing them."""
+    postings = found.select(F.explode("prefix").alias("token"), "doc_id", "n_shingles", "matches")
+    lists = postings.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("hub")).filter("size > 1")
+    listed = postings.join(lists, "token")
+    families = listed.filter(F.col("size") > PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    short = listed.filter(F.col("size") <= PAIRED)
+    one, other = (short.select("token", F.struct("doc_id", "n_shingles", "matches").alias(side)) for side in "xy")
+    near = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+    met = one.join(other, "token").filter((F.col("x.doc_id") > F.col("y.doc_id")) & near)
+    pairs = met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("need")
+    )
+    return pairs.filter("shared >= need").select("a", "b").unionByName(families)
 
 
 def _linked(sets: list[np.ndarray], left: int, similar) -> np.ndarray:
@@ -269,20 +241,15 @@ def near_copy_classes(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     empty result."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter("doc_id is not null")
-    classes = spark.sparkContext.broadcast(_sketch(docs, size))
-    sets = materialize(_postings(docs, classes, size, percent), new_run_dir(spark, "shingle-prefixes"))
+    sets = materialize(_sets(docs, size, percent), new_run_dir(spark, "shingles"))
     # Equal sets are one class from the start; its smallest id stands for it.
     same = materialize(sets.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), new_run_dir(spark, "equal-sets"))
     first = sets.join(same, (sets["digest"] == same["digest"]) & (sets["doc_id"] == same["first"]), "left_semi")
-    postings = first.select(F.explode("prefix").alias("token"), "doc_id", "n_shingles", "matches")
-    sorted_ = postings.repartition("token").sortWithinPartitions("token")
-    pairs = sorted_.mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long, need int")
-    edges = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("need").alias("need")).filter("shared >= need")
+    found = materialize(prefixes(first, percent), new_run_dir(spark, "shingle-prefixes"))
+    met = components(candidates(found, percent))
     # Long lists join unlike documents too, so families are first parted by
     # their prefixes; whole texts are compared in what remains together.
-    met = components(edges.select("a", "b"))
-    prefixes = first.select("doc_id", "n_shingles", "matches", "prefix")
-    families = components(_compare(prefixes, met, lambda row: np.array(row["prefix"], np.int64), _prefix_test(percent)))
+    families = components(_compare(found, met, lambda row: np.array(row["prefix"], np.int64), _prefix_test(percent)))
     linked = components(_compare(docs, families, lambda row: shingles(row["text"], size), _jaccard_test(percent)))
     class_of = same.join(linked, same["first"] == linked["node"], "left").select("digest", F.coalesce("root", "first").alias("class"))
     class_of = materialize(class_of, new_run_dir(spark, "classes"))
