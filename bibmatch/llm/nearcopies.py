@@ -28,6 +28,7 @@ find_words = re.compile(r"[^\x20\x09-\x0D]+").findall
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PAIRED = 32  # a prefix shingle of more documents joins them as a family at once
 MOST_MATCHES = 6  # shared prefix shingles asked for at most
+SLOTS = 1 << 20  # of document ids that are in a family
 BLOCK = 1024  # documents on either side of a comparison
 MAX_WORDS = 600_000
 _HASHES: dict[str, int] = {}
@@ -63,8 +64,8 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``n_shingles``, a digest of its set, and in ``tokens`` the
     smallest hashes: those of a fixed share of all shingles (``n_ranked``), and
     more where these are fewer than the longest prefix."""
-    # Half as many again as a prefix needs, so few documents run short.
-    share = np.uint64(min(2**64 - 1, 3 * (100 - percent) * 2**64 // 200))
+    # A quarter more than a prefix needs, so few documents run short.
+    share = np.uint64(min(2**64 - 1, 5 * (100 - percent) * 2**64 // 400))
 
     def run(batches):
         for batch in batches:
@@ -206,6 +207,14 @@ def _compare(docs: DataFrame, families: DataFrame, set_of, test_of) -> DataFrame
     return grouped.mapInArrow(compare, "a long, b long")
 
 
+def _members(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """``docs`` without most of those outside all families, whose texts need not
+    be shuffled.  At most ``SLOTS`` numbers are broadcast."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)).alias("slot")
+    slots = families.select(slot("node")).distinct()
+    return docs.select("*", slot("doc_id")).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+
+
 def _prefix_test(percent: int):
     """Sets can only be similar if they differ little in size and share enough of
     their prefixes."""
@@ -243,15 +252,15 @@ def near_copy_classes(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter("doc_id is not null")
     sets = materialize(_sets(docs, size, percent), new_run_dir(spark, "shingles"))
     # Equal sets are one class from the start; its smallest id stands for it.
-    same = materialize(sets.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), new_run_dir(spark, "equal-sets"))
-    first = sets.join(same, (sets["digest"] == same["digest"]) & (sets["doc_id"] == same["first"]), "left_semi")
-    found = materialize(prefixes(first, percent), new_run_dir(spark, "shingle-prefixes"))
+    of_set = [F.first(c).alias(c) for c in ("n_shingles", "n_ranked", "tokens")]
+    same = materialize(sets.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *of_set), new_run_dir(spark, "equal-sets"))
+    found = materialize(prefixes(same, percent), new_run_dir(spark, "shingle-prefixes"))
     met = components(candidates(found, percent))
     # Long lists join unlike documents too, so families are first parted by
     # their prefixes; whole texts are compared in what remains together.
     families = components(_compare(found, met, lambda row: np.array(row["prefix"], np.int64), _prefix_test(percent)))
-    linked = components(_compare(docs, families, lambda row: shingles(row["text"], size), _jaccard_test(percent)))
-    class_of = same.join(linked, same["first"] == linked["node"], "left").select("digest", F.coalesce("root", "first").alias("class"))
+    linked = components(_compare(_members(docs, families), families, lambda row: shingles(row["text"], size), _jaccard_test(percent)))
+    class_of = same.join(linked, same["doc_id"] == linked["node"], "left").select("digest", F.coalesce("root", "doc_id").alias("class"))
     class_of = materialize(class_of, new_run_dir(spark, "classes"))
     own = F.when(F.col("n_shingles") > 0, F.col("digest"))
     rows = sets.select("doc_id", "n_shingles", own.alias("digest"))
