@@ -203,7 +203,8 @@ def _compare(docs: DataFrame, families: DataFrame, set_of, test_of) -> DataFrame
                     rows.append(({"doc_id": row["doc_id"], "block": row["block"], "matches": row.get("matches"), "n": row.get("n_shingles", len(found))}, found))
         yield from close()
 
-    grouped = docs.join(meets, "doc_id").repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+    # ``meets`` grows with the documents: never broadcast.
+    grouped = docs.join(meets.hint("merge"), "doc_id").repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
     return grouped.mapInArrow(compare, "a long, b long")
 
 
