@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibmatch.llm.components import components
+from bibmatch.operators.components import components
 from bibmatch.llm.wordcache import text_slices
 from bibmatch.sources.storage import materialize, new_run_dir
 from bibmatch.sources.tables import read_table
