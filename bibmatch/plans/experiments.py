@@ -80,15 +80,16 @@ def prepare_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def hard_positive_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hard_positive_review(spark: SparkSession, data_dir: str, wide_pairs: str | None = None) -> DataFrame:
     """True duplicates whose original ids differ, read from the written wide
-    pair table, nulls filled for display, columns in name order."""
-    out_dir = out_dir or storage.new_run_dir(spark, "hard_positive_review")
-    path = os.path.join(out_dir, "wide_pairs")
-    wide = build_wide_pairs(read_train_pairs(spark, data_dir), read_records(spark, data_dir), read_lookups(spark, data_dir))
-    sinks.sink_cleaned_pairs(wide, path)
-    stored = spark.read.parquet(path)
-    return pr.side_by_side_view(review.fill_nulls_by_type(review.hard_positives(stored)))
+    pair table, nulls filled for display, columns in name order.  ``wide_pairs``
+    names the table that ``prepare_pairs`` wrote; without it one is written."""
+    if wide_pairs is None:
+        out_dir = storage.new_run_dir(spark, "hard_positive_review")
+        wide_pairs = os.path.join(out_dir, "wide_pairs")
+        wide = build_wide_pairs(read_train_pairs(spark, data_dir), read_records(spark, data_dir), read_lookups(spark, data_dir))
+        sinks.sink_cleaned_pairs(wide, wide_pairs)
+    return pr.side_by_side_view(review.fill_nulls_by_type(review.hard_positives(spark.read.parquet(wide_pairs))))
 
 
 # ---------------------------------------------------------------- holdout experiments

@@ -10,6 +10,7 @@ from ..functions.labels import encode_label as label_expr
 from ..operators import matching, metrics, pairs as pr, review
 from ..operators.ordering import restore_input_order as order_by_input
 from ..operators.validation import pair_status
+from ..operators.versions import newest_ids
 from ..sources import sinks, storage
 from ..sources.sinks import check_positional
 from ..sources.tables import read_hidden_pairs, read_records, read_train_pairs
@@ -299,21 +300,9 @@ LEFT JOIN k k1 ON k1.pkey = p.key1 LEFT JOIN k k2 ON k2.pkey = p.key2
 
 # ---------------------------------------------------------------- positional submission
 
-def latest_ids(records: DataFrame) -> DataFrame:
-    """(pkey, original_id) of every row carrying its key's greatest loaded_at."""
-    newest = records.groupBy("pkey").agg(F.max("loaded_at").alias("_newest"))
-    return (
-        records.join(newest, "pkey")
-        .filter(F.col("loaded_at") == F.col("_newest"))
-        .select("pkey", "original_id")
-        .filter(F.col("original_id").isNotNull())
-        .distinct()
-    )
-
-
 def shared_id_predictions(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """``line`` True when a newest row of key1 and one of key2 share an id."""
-    ids = latest_ids(records)
+    ids = newest_ids(records)
     left = pairs.select("pair_set", "input_id", "key1", "key2").join(
         ids.withColumnRenamed("pkey", "key1"), "key1"
     )

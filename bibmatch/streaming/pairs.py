@@ -8,20 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.numbers import numeric_id
+from ..operators.versions import newest_ids
+from ..sources.storage import materialize, new_run_dir
 
 
 def latest_id_sets(records: DataFrame) -> DataFrame:
     """``pkey -> ids``: the distinct non-null original ids among the rows that
     carry the key's greatest loaded_at.  A key's newest rows are its copies
     of one export, so the set holds a handful of ids at most."""
-    newest = records.groupBy("pkey").agg(F.max("loaded_at").alias("_newest"))
-    rows = (
-        records.join(newest, "pkey")
-        .filter((F.col("loaded_at") == F.col("_newest")) & F.col("original_id").isNotNull())
-        .select("pkey", "original_id")
-        .distinct()
-    )
-    return rows.groupBy("pkey").agg(F.collect_set("original_id").alias("ids"))
+    return newest_ids(records).groupBy("pkey").agg(F.collect_set("original_id").alias("ids"))
 
 
 def score_by_shared_id(pairs: DataFrame, id_sets: DataFrame) -> DataFrame:
@@ -53,7 +48,8 @@ def start_score_pairs_stream(
     ``schema``, scores each pair against the fixed record table (stream-static
     joins) and appends the answers, partitioned by pair set, to ``target``.
     The checkpoint makes a restart lose or repeat no pair."""
-    id_sets = latest_id_sets(records)
+    # Stored once, so that no micro-batch reads the record table.
+    id_sets = materialize(latest_id_sets(records), new_run_dir(spark, "newest-ids"))
     stream = (
         spark.readStream.format(file_format)
         .schema(schema)

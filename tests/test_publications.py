@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from bibmatch.plans import publications
+from bibmatch.operators.versions import newest_ids
+from bibmatch.plans import experiments, publications
 
 
 def test_similar_titles_equal_all_pairs(spark, small_dir):
@@ -32,3 +33,15 @@ def test_every_record_is_in_one_publication(spark, small_dir):
     merged = publications.merge_duplicate_records(spark, small_dir).collect()
     records = publications.newest_cleaned(spark, small_dir).count()
     assert sum(r.records for r in merged) == records > len(merged) == len({r.publication for r in merged})
+
+
+def test_newest_ids_keep_all_ids_of_the_newest_export(spark):
+    rows = [("a", "1", 1), ("a", "2", 2), ("a", "3", 2), ("a", "3", 2), ("a", None, 2), ("b", "4", 1), ("b", None, 2)]
+    records = spark.createDataFrame([(k, i, dt.datetime(2026, 1, d)) for k, i, d in rows], "pkey string, original_id string, loaded_at timestamp")
+    assert sorted(map(tuple, newest_ids(records).collect())) == [("a", "2"), ("a", "3")]
+
+
+def test_review_reads_a_written_pair_table(spark, small_dir, scratch):
+    experiments.prepare_pairs(spark, small_dir, scratch)
+    stored = experiments.hard_positive_review(spark, "no such folder", f"{scratch}/wide_pairs")
+    assert stored.count() == experiments.hard_positive_review(spark, small_dir).count() > 0
