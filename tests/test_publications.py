@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from bibmatch.operators.validation import pair_status
 from bibmatch.operators.versions import newest_ids
 from bibmatch.plans import experiments, publications
 
@@ -45,3 +46,9 @@ def test_review_reads_a_written_pair_table(spark, small_dir, scratch):
     experiments.prepare_pairs(spark, small_dir, scratch)
     stored = experiments.hard_positive_review(spark, "no such folder", f"{scratch}/wide_pairs")
     assert stored.count() == experiments.hard_positive_review(spark, small_dir).count() > 0
+
+
+def test_an_id_with_a_line_break_is_no_number(spark):
+    pairs = spark.createDataFrame([("train", "12\n", "a", "a", "True"), ("train", "12", "a", "a", "True")], "pair_set string, input_id string, key1 string, key2 string, label string")
+    keys = spark.createDataFrame([("a",)], "pkey string")
+    assert {r.input_id: r.status for r in pair_status(pairs, keys).collect()} == {"12\n": "bad_id", "12": "ok"}
