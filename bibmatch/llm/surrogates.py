@@ -24,10 +24,11 @@ GIVEN_NAMES = (
     ("Иван", "Пётр", "Олег", "Борис", "Павел", "Антон"),
     ("Анна", "Ольга", "Мария", "Елена", "Ирина", "Вера"),
 )
+KEYWORD = r"(?i:token|password|passwd|secret|api_?key)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"""\b(?:token|password|passwd|secret|api_?key)\s?[=:]\s?["']?[^\s"']{8,}""",
+    "secret": rf"""\b{KEYWORD}\s?[=:]\s?["']?[^\s"']{{8,}}""",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\d)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
@@ -35,7 +36,7 @@ PATTERNS = {
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
 # What stays readable at the start of an entity: its keyword, title or country.
-KEPT = r"""^(?:(?:token|password|passwd|secret|api_?key)\s?[=:]\s?["']?|\+\d{1,3}[ -]?|(?:%s|%s)\.? )""" % (MALE_TITLES, FEMALE_TITLES)
+KEPT = rf"""^(?:{KEYWORD}\s?[=:]\s?["']?|\+\d{{1,3}}[ -]?|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )"""
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 
@@ -84,7 +85,7 @@ def surrogate(entity: Column, key: str) -> Column:
     value = F.substring(entity, F.length(kept) + 1, F.length(entity))
     domain = F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1)  # an address keeps its top-level domain
     return (
-        F.when(kept.rlike("(token|password|passwd|secret|key)"), F.concat(kept, _letters(value, key)))
+        F.when(kept.rlike(f"^{KEYWORD}"), F.concat(kept, _letters(value, key)))
         .when(entity.contains("@"), F.concat(_letters(F.substring(entity, F.lit(1), F.length(entity) - F.length(domain)), key), domain))
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), _address(entity, key))
         .when(kept.rlike(r"^\p{L}"), F.concat(kept, _person(value, key)))

@@ -125,6 +125,14 @@ def test_surrogates(spark):
     assert surrogates.collisions(docs, "key").count() == 0
 
 
+@pytest.mark.parametrize("start", ["token=", 'TOKEN = "', "Password: ", "Api_Key:"])
+def test_secrets_after_a_keyword_in_any_case(spark, start):
+    """The secret is made up for the test."""
+    docs = spark.createDataFrame([(1, f"set {start}9233A8EC41 here")], "doc_id long, text string")
+    text = surrogates.replace_private(docs, "key").first().text
+    assert text.startswith(f"set {start}") and text.endswith(" here") and "9233A8EC41" not in text
+
+
 def test_recurring_lines(spark):
     rows = [(i, f"own line of document {'abcde'[i]} here\nPage {i} of 12 all rights reserved") for i in range(5)] + [(9, None)]
     out = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
