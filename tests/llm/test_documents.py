@@ -140,6 +140,15 @@ def test_recurring_lines(spark):
     assert all(out[i] == rows[i][1].split("\n")[0] for i in range(1, 5))
 
 
+def test_recurring_lines_with_other_words(spark):
+    line = "this text may be copied by {} readers of the {} edition only"
+    words = [("all", "first"), ("all", "first"), ("some", "first"), ("all", "last"), ("no", "new")]
+    rows = [(i, f"own {'abcde'[i]}\n{line.format(*w)}") for i, w in enumerate(words)]
+    rows += [(8, "this text may be read aloud in any town hall at night"), (9, "this text may not suit those who like short and plain words")]
+    out = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: t if i in (0, 8, 9) else t.split("\n")[0] for i, t in rows}
+
+
 def test_held_out_toxicity(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "toxic")
