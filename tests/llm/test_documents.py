@@ -149,6 +149,18 @@ def test_recurring_lines_with_other_words(spark):
     assert out == {i: t if i in (0, 8, 9) else t.split("\n")[0] for i, t in rows}
 
 
+def test_recurring_lines_by_length(spark):
+    """Long lines recur from two documents on, short ones from ten."""
+    passage, other = (" ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)) for w in ("one", "two"))
+    own = [f"own line {chr(97 + i)}" for i in range(12)]
+    rows = [(i, f"{line}\nAll rights reserved.\n}}\nPage {i}" + "\nsee also" * (i < 9)) for i, line in enumerate(own)]
+    rows += [(20, f"a\n{passage}"), (21, f"b\n{passage}"), (22, other), (23, f"c\n{other.replace('twofa', 'new')}")]
+    out = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == (t if i == 0 else t.replace("All rights reserved.\n", "")) for i, t in rows[:12])
+    assert (out[20], out[21]) == (rows[12][1], "b")
+    assert (out[22], out[23]) in [(other, "c"), ("", rows[15][1])]
+
+
 def test_held_out_toxicity(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "toxic")
