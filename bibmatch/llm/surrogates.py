@@ -3,7 +3,8 @@
 E-mail addresses, phone and card numbers, IP addresses, credentials and names
 after a title are replaced by made-up values of the same kind: digits stay
 digits, letters stay letters of their script and case, a man's name stays a
-man's name.  The replacement is a keyed one-to-one mapping of each format, so an
+man's name.  A name found after a title is replaced wherever its parts stand in
+the text.  The replacement is a keyed one-to-one mapping of each format, so an
 entity has the same surrogate everywhere and no two entities share one."""
 
 from __future__ import annotations
@@ -32,11 +33,12 @@ PATTERNS = {
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\d)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
-# What stays readable at the start of an entity: its keyword, title or country.
-KEPT = rf"""^(?:{KEYWORD}\s?[=:]\s?["']?|\+\d{{1,3}}[ -]?|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )"""
+NAME_PART = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}+)+"
+TITLED = rf"(?U)\b({MALE_TITLES}|{FEMALE_TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART}){{0,2}})"
+# What stays readable at the start of an entity: its keyword or country.
+KEPT = rf"""^(?:{KEYWORD}\s?[=:]\s?["']?|\+\d{{1,3}}[ -]?)"""
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 
@@ -70,17 +72,44 @@ def _address(ip: Column, key: str) -> Column:
     return F.array_join(F.transform(parts, octet), ".")
 
 
-def _person(name: Column, key: str) -> Column:
-    given, rest = F.substring_index(name, " ", 1), F.regexp_extract(name, r"^\S+( .*)?$", 1)
-    known = _letters(given, key)
+def _part(word: Column, key: str) -> Column:
+    """The surrogate of one part of a name, from that part alone.  A listed given
+    name moves within its list; any other part is moved on until it is none of
+    the listed names, which keeps the mapping one-to-one."""
+    listed = [name for names in GIVEN_NAMES for name in names]
+    step = lambda other, _: F.when(other.isin(*listed), _letters(other, key)).otherwise(other)
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(len(listed))), _letters(word, key), step)
     for names in GIVEN_NAMES:
         shift = F.lit(1) + F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1))
-        known = F.when(given.isin(*names), _moved(given, F.array(*map(F.lit, names)), len(names), shift)).otherwise(known)
-    return F.concat(known, _letters(rest, key))
+        found = F.when(word.isin(*names), _moved(word, F.array(*map(F.lit, names)), len(names), shift)).otherwise(found)
+    return found
+
+
+def _people(text: Column, key: str) -> Column:
+    """Every part of the names after a title in ``text`` with its surrogate.  An
+    unlisted given name gets a listed one of the title's gender in front of its
+    own letters: there are more names than listed ones, and no two may meet."""
+    listed = [name for names in GIVEN_NAMES for name in names]
+
+    def parts(titled: Column) -> Column:
+        words = F.split(F.regexp_extract(titled, TITLED, 2), "[ -]")
+        male = F.regexp_extract(titled, TITLED, 1).isin(*MALE_TITLES.split("|"))
+
+        def one(word: Column, at: Column) -> Column:
+            given = (at == 0) & (F.size(words) > 1) & ~word.isin(*listed)
+            pick = lambda names: F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(F.lit(key), word), F.lit(len(names))) + 1).cast("int"))
+            latin, russian = (F.when(male, pick(GIVEN_NAMES[i])).otherwise(pick(GIVEN_NAMES[i + 1])) for i in (0, 2))
+            front = F.when(word.rlike("^[А-Яа-яЁё]"), russian).otherwise(latin)
+            new = F.when(given, F.concat(front, F.lit("-"), _letters(word, f"{key} given"))).otherwise(_part(word, key))
+            return F.struct(word.alias("word"), given.alias("given"), new.alias("new"))
+
+        return F.transform(words, one)
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts))
 
 
 def surrogate(entity: Column, key: str) -> Column:
-    """The surrogate of one detected entity."""
+    """The surrogate of one detected entity other than a name."""
     kept = F.regexp_extract(entity, KEPT, 0)
     value = F.substring(entity, F.length(kept) + 1, F.length(entity))
     domain = F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1)  # an address keeps its top-level domain
@@ -88,32 +117,47 @@ def surrogate(entity: Column, key: str) -> Column:
         F.when(kept.rlike(f"^{KEYWORD}"), F.concat(kept, _letters(value, key)))
         .when(entity.contains("@"), F.concat(_letters(F.substring(entity, F.lit(1), F.length(entity) - F.length(domain)), key), domain))
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), _address(entity, key))
-        .when(kept.rlike(r"^\p{L}"), F.concat(kept, _person(value, key)))
         .otherwise(F.concat(kept, _letters(value, key)))
     )
 
 
+def _replaced(text: Column, people: Column, key: str) -> Column:
+    """``text`` with surrogates for its entities and for all parts of ``people``."""
+    # Longer parts come before their own beginnings.
+    words = F.array_join(F.sort_array(F.array_distinct(people["word"]), asc=False), "|")
+    pattern = F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|\b(?:"), words, F.lit(r")\b"))).otherwise(F.lit(ANY))
+
+    def new(entity: Column) -> Column:
+        part = F.array_max(F.filter(people, lambda p: p["word"] == entity))  # a given name first
+        return F.coalesce(part["new"], surrogate(entity, key))
+
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new)
+    # The text between entities, each followed by the next surrogate.
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
+    return F.array_join(parts, "")
+
+
 def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every detected entity in ``text_col`` replaced.  Texts
     without any, null and empty ones stay as they are.  Keep ``key`` secret and
     the same wherever documents have to match."""
     text = F.col(f"`{text_col}`")
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, key))
-    # The text between entities, each followed by the next surrogate.
-    parts = F.zip_with(F.split(text, ANY, -1), found, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
-    replaced = F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text)
+    # Nested transforms find the people of a text once.
+    replaced = F.transform(F.array(_people(text, key)), lambda people: _replaced(text, people, key))[0]
+    replaced = F.when(text.rlike(f"{ANY}|{TITLED}"), replaced).otherwise(text)
     return docs.select(*[replaced.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 
 
 def entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Every distinct entity and its surrogate."""
-    found = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0))).alias("entity")).distinct()
-    return found.withColumn("surrogate", surrogate(F.col("entity"), key))
+    """Every distinct entity, names with their title, and its surrogate."""
+    found = F.regexp_extract_all(F.col(text_col), F.lit(f"{ANY}|{TITLED}"), F.lit(0))
+    found = docs.select(F.explode(found).alias("entity")).distinct()
+    return replace_private(found.withColumn("surrogate", F.col("entity")), key, "surrogate")
 
 
 def collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Surrogates that stand for more than one entity, to check a key before
-    use; the mapping leaves none but between an unlisted and a listed name."""
+    use; each format and each part of a name is mapped one-to-one."""
     return entities(docs, key, text_col).groupBy("surrogate").agg(F.count(F.lit(1)).alias("entities")).filter("entities > 1")
 
 

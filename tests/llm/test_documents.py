@@ -125,6 +125,19 @@ def test_surrogates(spark):
     assert surrogates.collisions(docs, "key").count() == 0
 
 
+def test_names_keep_their_surrogate(spark):
+    """The people are made up for the test."""
+    rows = [(1, "Frau Anna Berg came. Frau Berg sat; Anna Berg spoke, Bergen lies north."), (2, "Herr Berg met Frau Greta Holm. Greta left.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, two = (r.text.replace(".", "").replace(";", "").split() for r in surrogates.replace_private(docs, "key").orderBy("doc_id").collect())
+    anna, berg = one[1:3]
+    assert anna in surrogates.GIVEN_NAMES[1] and anna != "Anna" and berg != "Berg"
+    assert one == f"Frau {anna} {berg} came Frau {berg} sat {anna} {berg} spoke, Bergen lies north".split()
+    greta = two[4]
+    assert two[1] == berg and two[6] == greta and greta.split("-")[0] in surrogates.GIVEN_NAMES[1] and "Greta" not in greta
+    assert surrogates.collisions(docs, "key").count() == 0
+
+
 @pytest.mark.parametrize("start", ["token=", 'TOKEN = "', "Password: ", "Api_Key:"])
 def test_secrets_after_a_keyword_in_any_case(spark, start):
     """The secret is made up for the test."""
