@@ -9,8 +9,6 @@ entity has the same surrogate everywhere and no two entities share one."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,8 @@ PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": rf"""\b{KEYWORD}\s?[=:]\s?["']?[^\s"']{{8,}}""",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\d)",
+    # Three, three and four digits, or any grouping after a country code.
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+[1-9](?:[ ./()-]{0,2}\d){7,14})(?!\d)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
@@ -41,6 +40,20 @@ TITLED = rf"(?U)\b({MALE_TITLES}|{FEMALE_TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PA
 KEPT = rf"""^(?:{KEYWORD}\s?[=:]\s?["']?|\+\d{{1,3}}[ -]?)"""
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
+# First and last code points of other scripts: accented Latin, Greek, Cyrillic, Armenian,
+# Hebrew, Arabic, the scripts of India, Thai, Georgian, more Latin and Greek, Japanese.
+SCRIPTS = ((0xC0, 0x17F), (0x370, 0x3FF), (0x400, 0x52F), (0x531, 0x587), (0x5D0, 0x5EA), (0x620, 0x669),
+           *((first, first + 0x7F) for first in range(0x900, 0xD80, 0x80)), (0xE01, 0xE59), (0x10D0, 0x10FA),
+           (0x1E00, 0x1EFF), (0x1F00, 0x1FFF), (0x3041, 0x3096), (0x30A1, 0x30FA))
+WIDE = ((0x4E00, 0x9FA5), (0xAC00, 0xD7A3))  # Chinese characters and Korean syllables, without gaps
+
+
+def _other_alphabets() -> list[str]:
+    """The small letters, capitals, letters without case and digits of each script."""
+    kinds = (str.islower, str.isupper, lambda c: c.isalpha() and not c.islower() and not c.isupper(), str.isdecimal)
+    known = set("".join(ALPHABETS))
+    found = ("".join(c for c in map(chr, range(first, last + 1)) if kind(c) and c not in known) for first, last in SCRIPTS for kind in kinds)
+    return [alphabet for alphabet in found if alphabet]
 
 
 def _moved(value: Column, choices: Column, size: Column | int, shift: Column) -> Column:
@@ -55,13 +68,16 @@ def _letters(text: Column, key: str) -> Column:
 
     def one(letter: Column, at: Column) -> Column:
         shift = F.pmod(F.xxhash64(F.lit(key), F.length(text), F.substring(text, F.lit(1), at)), F.lit(1 << 20))
-        return reduce(
-            lambda other, alphabet: F.when(
-                F.instr(F.lit(alphabet), letter) > 0,
-                F.substring(F.lit(alphabet), (F.pmod(F.instr(F.lit(alphabet), letter) - 1 + shift, F.lit(len(alphabet))) + 1).cast("int"), F.lit(1)),
-            ).otherwise(other),
-            ALPHABETS, letter,
-        )
+
+        def within(alphabets: list[str], other: Column) -> Column:
+            alphabet = F.get(F.filter(F.lit(alphabets), lambda a: F.instr(a, letter) > 0), F.lit(0))
+            return F.coalesce(F.substring(alphabet, (F.pmod(F.instr(alphabet, letter) - 1 + shift, F.length(alphabet)) + 1).cast("int"), F.lit(1)), other)
+
+        code, other = F.ascii(letter), letter  # the code point, of any script
+        for first, last in WIDE:
+            moved = F.pmod(code - first + shift, F.lit(last - first + 1)) + first
+            other = F.when(code.between(first, last), F.decode(F.unhex(F.hex(moved)), "UTF-16BE")).otherwise(other)
+        return F.when(code < 128, within(list(ALPHABETS[:3]), letter)).otherwise(within([*_other_alphabets(), *ALPHABETS[3:]], other))
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 

@@ -3,6 +3,7 @@ texts, repeated rows, a very long text and a column whose name clashes."""
 
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -138,6 +139,19 @@ def test_names_keep_their_surrogate(spark):
     assert surrogates.collisions(docs, "key").count() == 0
 
 
+def test_phones_and_letters_of_other_countries(spark):
+    """The numbers and addresses are made up for the test."""
+    found = ["+49 30 1234567", "+33 1 23 45 67 89", "724.555.7058", "μαρία@example.org", "jürgen@example.org", "王小明@example.org", "김민수@example.org"]
+    docs = spark.createDataFrame([(i, f"to {x}, 3.5") for i, x in enumerate(found)], "doc_id long, text string")
+    for old, row in zip(found, surrogates.replace_private(docs, "key").orderBy("doc_id").collect()):
+        new = row.text.removeprefix("to ").removesuffix(", 3.5")
+        assert len(new) == len(old) and new != old
+        pairs = [(a, b) for a, b in zip(old.split("@")[0], new.split("@")[0])]
+        assert all(unicodedata.category(a) == unicodedata.category(b) for a, b in pairs)
+        assert all(unicodedata.name(a).split()[0] == unicodedata.name(b).split()[0] for a, b in pairs if a.isalpha())
+        assert "@" not in old or sum(a != b for a, b in pairs) > len(pairs) / 2
+
+
 @pytest.mark.parametrize("start", ["token=", 'TOKEN = "', "Password: ", "Api_Key:"])
 def test_secrets_after_a_keyword_in_any_case(spark, start):
     """The secret is made up for the test."""
