@@ -12,46 +12,48 @@ leave a task."""
 from __future__ import annotations
 
 import hashlib
-import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibmatch.operators.components import components
-from bibmatch.llm.wordcache import text_slices
+from bibmatch.llm.wordcache import numbered, text_slices
 from bibmatch.sources.storage import materialize, new_run_dir
 from bibmatch.sources.tables import read_table
 
-find_words = re.compile(r"[^\x20\x09-\x0D]+").findall
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PAIRED = 32  # a prefix shingle of more documents joins them as a family at once
 MOST_MATCHES = 6  # shared prefix shingles asked for at most
 SLOTS = 1 << 20  # of document ids that are in a family
 BLOCK = 1024  # documents on either side of a comparison
-MAX_WORDS = 600_000
-_HASHES: dict[str, int] = {}
 
 
-def _word_hashes(words: list[str]) -> np.ndarray:
-    if len(_HASHES) > MAX_WORDS:
-        _HASHES.clear()
-    for word in set(words).difference(_HASHES):
-        _HASHES[word] = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+
+def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
+    """For each text the sorted distinct 64-bit hashes of its runs of ``size``
+    words, A-Z in lower case; of all its words if it has fewer; none without
+    words."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    words, distinct, counts = numbered(pieces)
+    hashes = hash_array(distinct, categorize=False)[words]
+    sets, ends = [], np.cumsum(counts).tolist()
+    for count, end in zip(counts.tolist(), ends):
+        own = hashes[end - count:end]
+        n = max(1, count - size + 1) if count else 0
+        mixed = np.zeros(n, np.uint64)
+        for k in range(min(size, count)):
+            mixed = (mixed ^ own[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        sets.append(np.unique(mixed))
+    return sets
 
 
 def shingles(text: str, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's runs of ``size`` words, A-Z in
-    lower case; of all its words if it has fewer; none without words."""
-    words = _word_hashes(find_words(text.translate(LOWER) if not text.isascii() else text.lower()))
-    n = max(1, len(words) - size + 1) if len(words) else 0
-    mixed = np.zeros(n, np.uint64)
-    for k in range(min(size, len(words))):
-        mixed = (mixed ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return shingle_sets([text], size)[0]
 
 
 def overlap_needed(n, percent: int):
@@ -70,7 +72,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for first, texts in text_slices(batch, "text"):
-                sets = [shingles(t, size) for t in texts]
+                sets = shingle_sets(texts, size)
                 ranked = [int(np.searchsorted(s, share)) for s in sets]
                 tokens = [s[:max(n, len(s) - overlap_needed(len(s), percent) + MOST_MATCHES)].view(np.int64) for s, n in zip(sets, ranked)]
                 yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibmatch.llm.wordcache import text_slices
+from bibmatch.llm.wordcache import text_slices, worker_cache
 from bibmatch.sources.tables import read_table
 
 HASHED_TERMS = 1 << 18
@@ -160,16 +160,11 @@ def score_documents(docs: DataFrame, machine: Machine, id_col: str = "doc_id", t
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), score(F.col(text_col)).alias("score"))
 
 
-_CACHE: dict = {}
-
-
 def _word_weights(shared) -> _WordWeights:
     """One cache per worker process and machine, started anew when full."""
-    words = _CACHE.get(shared.value)
-    if words is None or len(words) > MAX_WORDS:
-        _CACHE.clear()
-        words = _CACHE[shared.value] = _WordWeights(shared.value)
-    return words
+    make = lambda: _WordWeights(shared.value)
+    words = worker_cache(("weights", shared.value), make)
+    return words if len(words) <= MAX_WORDS else worker_cache(("weights", shared.value), make, anew=True)
 
 
 def is_held_out(doc_id: Column) -> Column:
