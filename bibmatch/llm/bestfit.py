@@ -120,7 +120,8 @@ def place_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int =
     # The rank among all pieces of a length: those of earlier tasks come first.
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("before") + F.col("rank"))
+    # Grows with the tasks that read the documents: never broadcast.
+    ranked = pieces.join(before.hint("merge"), ["length", "part"]).withColumn("rank", F.col("before") + F.col("rank"))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def place(batches):
