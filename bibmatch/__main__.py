@@ -11,9 +11,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import authors, evaluation, experiments, features, incremental, pairs, publications, records, titles
+from .plans import authors, deduplication, evaluation, experiments, features, imports, incremental, pairs, publications, records, titles
 
-MODULES = [records, titles, authors, pairs, features, experiments, incremental, evaluation, publications]
+MODULES = [records, titles, authors, pairs, features, experiments, incremental, evaluation, publications, deduplication, imports]
 
 
 def jobs() -> dict:

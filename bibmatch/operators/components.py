@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from ..sources.storage import materialize, new_run_dir
 
 
+HUBS = 1000  # nodes with a larger share of the edges than one in so many are joined by broadcast
+MIN_HUB = 100
+
+
+def _with_least(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` with ``m``, the least ``b`` of their ``a``.  The rows of a node with
+    more than ``most`` of them stay where they are: such nodes are few, so their
+    least neighbours are broadcast.  Only the others are shuffled to be joined."""
+    least = rows.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    hubs = F.broadcast(least.filter(F.col("n") > most).select("a", "m"))
+    others = least.filter(F.col("n") <= most).select("a", "m").hint("merge")
+    return rows.join(hubs, "a").unionByName(rows.join(hubs, "a", "left_anti").join(others, "a"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for every
     node with an edge in ``a``, ``b`` (in any order, repeats allowed).
@@ -24,12 +38,12 @@ def components(edges: DataFrame) -> DataFrame:
 
     links, state = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
+        most = max(MIN_HUB, 2 * state[0] // HUBS)
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = around.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links, now = stored(smaller.unionByName(lowest.select("a", F.col("m").alias("b"))))
+        larger = _with_least(around, most).filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        smaller = _with_least(larger, most).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        lowest = larger.groupBy("a").agg(F.min("b").alias("b"))
+        links, now = stored(smaller.unionByName(lowest))
         if now == state:
             break
         state = now

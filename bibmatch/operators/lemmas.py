@@ -5,15 +5,10 @@ A token's candidates are itself, then its exception lemmas if it has any
 Its lemma is the shortest candidate found in the lexicon, ties to the
 earliest candidate; if none is found, the token itself.
 
-Plan, with three shuffles whatever the number of tokens:
-
-1. distinct token arrays (repeated titles are lemmatised once);
-2. each array is exploded by position, candidates are generated with
-   built-in expressions and checked against the lexicon and exception list
-   by joins (both are word lists that Spark broadcasts while small);
-3. one grouping per array sorts its candidates by (position, not found,
-   length, order) and keeps the first per position, which rebuilds the
-   lemma array in token order; the result joins back to the rows.
+Each distinct token is looked up once, which gives one table of the forms whose
+lemma differs.  Titles, keyed by a digest, are split into tokens, the forms in
+them replaced, and the tokens put together again, so the work grows with the
+length of the titles.
 """
 
 from __future__ import annotations
@@ -49,41 +44,36 @@ def _rule_candidates(token):
     return F.filter(F.array(*out), lambda c: c["cand"].isNotNull())
 
 
-def lemmatize_keyed(
-    keys: DataFrame, key_col: str, tokens, lexicon: DataFrame, exceptions: DataFrame, out_col: str
-) -> DataFrame:
-    """``key_col -> out_col`` for each distinct non-null key; ``tokens`` turns
-    a key column into its token array."""
-    distinct = keys.select(F.col(key_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    exploded = distinct.select("_key", F.posexplode(tokens(F.col("_key"))).alias("pos", "token"))
-    exc = (
-        exceptions.groupBy(F.col("form").alias("token")).agg(
-            F.array_sort(F.collect_set("lemma")).alias("_exc")
-        )
-    )
-    with_exc = exploded.join(exc, "token", "left")
+def lemma_table(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``token`` and ``lemma`` of the distinct ``token`` values whose lemma is
+    another word."""
+    exc = exceptions.groupBy(F.col("form").alias("token")).agg(F.array_sort(F.collect_set("lemma")).alias("_exc"))
+    with_exc = tokens.select("token").distinct().join(exc, "token", "left")
     t = F.col("token")
     exc_cands = F.transform("_exc", lambda lemma, i: F.struct((i + 1).alias("ord"), lemma.alias("cand")))
     others = F.when(F.col("_exc").isNotNull(), exc_cands).otherwise(_rule_candidates(t))
-    cands = with_exc.select(
-        "_key", "pos",
-        F.explode(F.concat(F.array(F.struct(F.lit(0).alias("ord"), t.alias("cand"))), others)).alias("c"),
-    ).select("_key", "pos", F.col("c.ord").alias("ord"), F.col("c.cand").alias("cand"))
-    lex = (lexicon.select(F.col("lemma").alias("cand"), F.lit(True).alias("_found")).distinct())
-    checked = cands.join(lex, "cand", "left")
-    missing = F.col("_found").isNull()
-    ranked = F.struct(
-        F.col("pos"),
-        missing.alias("missing"),
-        F.when(missing, F.lit(0)).otherwise(F.length("cand")).alias("len"),
-        F.col("ord"),
-        F.col("cand"),
-    )
-    per_key = checked.groupBy("_key").agg(F.array_sort(F.collect_list(ranked)).alias("_c"))
-    # The first candidate of each position wins; with none found that is the
-    # token itself (order 0).
-    firsts = F.filter("_c", lambda c, i: (i == 0) | (c["pos"] != F.element_at("_c", i)["pos"]))
-    return per_key.select(F.col("_key").alias(key_col), F.transform(firsts, lambda c: c["cand"]).alias(out_col))
+    itself = F.array(F.struct(F.lit(0).alias("ord"), t.alias("cand")))
+    cands = with_exc.select("token", F.inline(F.concat(itself, others)))
+    found = cands.join(lexicon.select(F.col("lemma").alias("cand")).distinct(), "cand")
+    best = found.groupBy("token").agg(F.min_by("cand", F.struct(F.length("cand"), "ord")).alias("lemma"))
+    return best.filter("lemma <> token")
+
+
+def _replaced(df: DataFrame, key: str, tokens, lexicon: DataFrame, exceptions: DataFrame, out_col: str) -> DataFrame:
+    """``df`` with ``out_col``: the lemmas of the tokens that ``tokens`` splits the
+    text column ``key`` into; null where ``key`` is null or empty."""
+    digest = F.when(F.col(key) != "", F.unhex(F.md5(F.col(key))))
+    titles = df.select(digest.alias("_title"), F.col(key).alias("_text")).filter("_title is not null").dropDuplicates(["_title"])
+    words = titles.select("_title", F.posexplode(tokens(F.col("_text"))).alias("pos", "token"))
+    forms = lemma_table(words, lexicon, exceptions)
+    lemma = F.struct("pos", F.coalesce("lemma", "token").alias("lemma"))
+    lists = words.join(forms, "token", "left").groupBy("_title").agg(F.array_sort(F.collect_list(lemma)).alias("_l"))
+    lists = lists.select("_title", F.transform("_l", lambda x: x["lemma"]).alias(out_col))
+    return df.withColumn("_title", digest).join(lists, "_title", "left").drop("_title")
+
+
+def _with_empty(df: DataFrame, empty, out_col: str) -> DataFrame:
+    return df.withColumn(out_col, F.coalesce(F.col(out_col), F.when(empty, F.array().cast("array<string>"))))
 
 
 def lemmatize_arrays(
@@ -91,11 +81,9 @@ def lemmatize_arrays(
 ) -> DataFrame:
     """Add ``out_col``: ``tokens_col`` with each token replaced by its lemma,
     same length and order.  Null arrays stay null, empty ones empty."""
-    keyed = df.withColumn("_tokens_key", F.when(F.size(tokens_col) > 0, F.to_json(F.col(tokens_col))))
-    lemmas = lemmatize_keyed(
-        keyed, "_tokens_key", lambda k: F.from_json(k, "array<string>"), lexicon, exceptions, out_col
-    )
-    return _attach(keyed, "_tokens_key", lemmas, tokens_col, out_col)
+    keyed = df.withColumn("_json", F.when(F.size(tokens_col) > 0, F.to_json(F.col(tokens_col))))
+    out = _replaced(keyed, "_json", lambda k: F.from_json(k, "array<string>"), lexicon, exceptions, out_col)
+    return _with_empty(out.drop("_json"), F.size(tokens_col) == 0, out_col)
 
 
 def lemmatize_text(
@@ -103,15 +91,5 @@ def lemmatize_text(
 ) -> DataFrame:
     """Add ``out_col``: the lemmas of ``text_col`` split on single spaces (the
     empty text gives an empty list, null gives null)."""
-    lemmas = lemmatize_keyed(
-        df.filter(F.col(text_col) != ""), text_col, lambda k: F.split(k, " "), lexicon, exceptions, out_col
-    )
-    out = df.join(lemmas, text_col, "left")
-    empty = F.when(F.col(text_col) == "", F.array().cast("array<string>"))
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))
-
-
-def _attach(df: DataFrame, key_col: str, lemmas: DataFrame, tokens_col: str, out_col: str) -> DataFrame:
-    out = df.join(lemmas, key_col, "left").drop(key_col)
-    empty = F.when(F.size(F.col(tokens_col)) == 0, F.array().cast("array<string>"))
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))
+    out = _replaced(df, text_col, lambda k: F.split(k, " "), lexicon, exceptions, out_col)
+    return _with_empty(out, F.col(text_col) == "", out_col)

@@ -31,14 +31,15 @@ TOKENIZE_TEXT_SQL = "SELECT pkey, regexp_extract_all(ptitle, '[^ \\t\\n\\r\\f\\x
 def title_token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned title token: records holding it and all its occurrences.
 
-    Counted per (title, token) first, so every repeated title and frequent
-    token is reduced map-side before the shuffle."""
-    tokens = read_records(spark, data_dir).select(text.space_tokens(text.clean_title("ptitle")).alias("t"))
-    per_row = tokens.select(
-        F.explode(F.array_distinct("t")).alias("token"),
-        F.col("t"),
-    ).select("token", F.size(F.filter("t", lambda x: x == F.col("token"))).alias("n"))
-    return per_row.groupBy("token").agg(F.count("*").alias("records"), F.sum("n").cast("bigint").alias("occurrences"))
+    The sorted tokens of a title fall into stretches of equal ones, so each
+    title gives one row per distinct token, however long it is."""
+    tokens = read_records(spark, data_dir).select(F.array_sort(text.space_tokens(text.clean_title("ptitle"))).alias("t"))
+    tokens = tokens.filter(F.size("t") > 0)
+    begins = F.filter(F.sequence(F.lit(0), F.size("t") - 1), lambda i: (i == 0) | (F.get("t", i) != F.get("t", i - 1)))
+    counted = tokens.select("t", begins.alias("at"))
+    ends = lambda k: F.coalesce(F.get("at", k + 1), F.size("t"))
+    per_title = counted.select(F.inline(F.transform("at", lambda i, k: F.struct(F.get("t", i).alias("token"), (ends(k) - i).alias("n")))))
+    return per_title.groupBy("token").agg(F.count("*").alias("records"), F.sum("n").cast("bigint").alias("occurrences"))
 
 
 TITLE_TOKEN_FREQUENCIES_SQL = f"""

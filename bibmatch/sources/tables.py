@@ -25,27 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-# Inputs with at most this many splits are considered single-file inputs.
-FEW_SPLITS = 16
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, few_splits: int = FEW_SPLITS) -> DataFrame:
-    """Round-robin an input that arrives in very few splits (e.g. one file
-    written as a single row group) into ``min_partitions`` (default: the
-    cluster's parallelism), so row-wise work runs on every core.  Such an
-    input is small by construction (a handful of splits), so the shuffle is
-    cheap; inputs with more splits, as any large table has, are returned
-    unchanged and get no extra shuffle."""
-    spark = df.sparkSession
+def spread(df: DataFrame) -> DataFrame:
+    """Deal an input with fewer splits than the cluster has cores (e.g. a file
+    written as a single row group) to all cores, so that none stays idle in the
+    row-wise work that follows."""
     try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        n = df.rdd.getNumPartitions()
+        wanted, found = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
     except Exception:
         # Sessions without an RDD layer (Spark Connect) leave splitting to the server.
         return df
-    if n < wanted and n <= few_splits:
-        return df.repartition(wanted)
-    return df
+    return df.repartition(wanted) if found < wanted else df
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,29 @@ def test_continuous_clean_stream(spark, scratch):
         assert spark.read.parquet(target).count() == 5
     finally:
         query.stop()
+
+
+def test_features_for_pairs_over_a_finished_state(spark, scratch):
+    """Pairs that come after the records get their features, new ones too."""
+    recs, lk, prs = _records(spark), _lookups(spark), _pairs(spark)
+    state = os.path.join(scratch, "state")
+    merge_shards(recs, lk, state)
+    _, feats = merge_shards(recs, lk, state, pairs=prs.filter("input_id <> '3'"))
+    assert feats.count() == 3
+    table, feats = merge_shards(recs, lk, state, pairs=prs)
+    assert _sorted(feats, feats.columns) == _sorted(ft.fuzzy_features(attach_records(prs, table)), feats.columns)
+
+
+def test_a_merge_writes_its_own_rows_until_compaction(spark, scratch, monkeypatch):
+    from bibmatch.streaming import upsert
+
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 2)
+    recs, lk = _records(spark), _lookups(spark)
+    state = os.path.join(scratch, "state")
+    table, _ = merge_shards(recs, lk, state)
+    log = read_log(spark, state)
+    assert [spark.read.parquet(e["rows"]).count() for e in log] == [2, 2, 2, 3]
+    assert log[-1]["compacted"] and log[-1]["shard"] is None
+    expected = clean_records(latest_record_versions(recs), lk).select(*CLEAN_COLUMNS)
+    assert _sorted(table, CLEAN_COLUMNS) == _sorted(expected, CLEAN_COLUMNS)
+    assert _sorted(merge_shards(recs, lk, state)[0], CLEAN_COLUMNS) == _sorted(expected, CLEAN_COLUMNS)

@@ -9,10 +9,11 @@ from bibmatch.operators.pairs import attach_records
 
 
 @contextmanager
-def shuffled_joins(spark):
-    # Small data stands in for a large table: no broadcast, tiny skew limits.
+def shuffled_joins(spark, broadcast="-1"):
+    # Small data stands in for a large table: little or no broadcast, tiny skew limits.
     keys = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -53,7 +54,8 @@ def test_hot_key_is_split(spark):
 def test_cleaned_records_are_shuffled_once(spark, small_dir):
     from bibmatch.plans.pairs import wide_train_pairs
 
-    with shuffled_joins(spark):
+    # The lookups stay below the limit, the records above it.
+    with shuffled_joins(spark, "40k"):
         wide = wide_train_pairs(spark, small_dir)
         wide.collect()
         plan = wide._jdf.queryExecution().executedPlan().toString()
