@@ -66,8 +66,8 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``n_shingles``, a digest of its set, and in ``tokens`` the
     smallest hashes: those of a fixed share of all shingles (``n_ranked``), and
     more where these are fewer than the longest prefix."""
-    # A quarter more than a prefix needs, so few documents run short.
-    share = np.uint64(min(2**64 - 1, 5 * (100 - percent) * 2**64 // 400))
+    # Twice what a prefix needs, so it has room to leave out frequent shingles.
+    share = np.uint64(min(2**64 - 1, 2 * (100 - percent) * 2**64 // 100))
 
     def run(batches):
         for batch in batches:
@@ -87,12 +87,14 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``prefix`` and ``matches``, how many shingles of
-    it a partner must share.
+    it a partner must share.  ``plain`` marks the shingles of the prefix without
+    its lengthening, of which a partner shares one with its own plain ones;
+    ``frequent`` counts those that more than ``PAIRED`` documents may hold.
 
     All documents order their shingles alike: the ranked share by the number of
     documents that hold them, then the rest by hash.  Shingles of one document
     take their places in the order but are left out of ``prefix``, as they
-    match nothing; so are documents that have no others."""
+    match nothing; so are documents whose plain prefix has no others."""
     # Only a shingle past the ranked share needs its place.
     place = F.when(F.col("at") >= F.col("n_ranked"), F.col("at"))
     tokens = sets.select("doc_id", "n_ranked", F.posexplode("tokens").alias("at", "token")).select("doc_id", "token", place.alias("at"))
@@ -112,24 +114,34 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     rows = rows.withColumn("matches", matches).withColumn("length", F.col("base") + F.col("matches"))
     early = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.col("length") - F.col("single")).cast("int"))
     late = F.filter("late", lambda t: t["at"] < F.col("length"))
-    prefix = F.concat(F.transform(early, lambda t: t["token"]), F.transform(late, lambda t: t["token"]))
-    return rows.select("doc_id", "n_shingles", "matches", prefix.alias("prefix")).filter(F.size("prefix") > 0)
+    rows = rows.select("*", early.alias("early"), late.alias("after"))
+    plain = F.greatest(F.lit(0), F.col("base") + 1 - F.col("single"))
+    is_plain = F.concat(F.transform("early", lambda t, i: i < plain), F.transform("after", lambda t: t["at"] <= F.col("base")))
+    tokens = F.concat(F.transform("early", lambda t: t["token"]), F.transform("after", lambda t: t["token"]))
+    rows = rows.select(
+        "doc_id", "n_shingles", "matches", is_plain.alias("plain"), tokens.alias("prefix"),
+        (F.size(F.filter("early", lambda t: t["held"] > PAIRED)) + F.size("after")).alias("frequent"),
+    )
+    # A small set is only similar to equal ones.
+    return rows.filter(F.exists("plain", lambda p: p) & (F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent))
 
 
 def candidates(found: DataFrame, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between documents that share enough of their prefixes.
-    A shingle of more than ``PAIRED`` documents links each to the first of
-    them instead of pairing them."""
-    postings = found.select(F.explode("prefix").alias("token"), "doc_id", "n_shingles", "matches")
-    lists = postings.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("hub")).filter("size > 1")
+    A shingle that more than ``PAIRED`` documents hold is not paired: it counts as
+    shared, and where it is in the plain prefix of documents, it links each to
+    the first of them."""
+    postings = found.select("doc_id", "n_shingles", "matches", "frequent", F.explode(F.arrays_zip("prefix", "plain")).alias("p"))
+    postings = postings.select(F.col("p.prefix").alias("token"), F.col("p.plain").alias("plain"), "doc_id", "n_shingles", "matches", "frequent")
+    lists = postings.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.when(F.col("plain"), F.col("doc_id"))).alias("hub")).filter("size > 1")
     listed = postings.join(lists, "token")
-    families = listed.filter(F.col("size") > PAIRED).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    families = listed.filter((F.col("size") > PAIRED) & F.col("plain")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     short = listed.filter(F.col("size") <= PAIRED)
-    one, other = (short.select("token", F.struct("doc_id", "n_shingles", "matches").alias(side)) for side in "xy")
+    one, other = (short.select("token", F.struct("doc_id", "n_shingles", "matches", "frequent").alias(side)) for side in "xy")
     near = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
     met = one.join(other, "token").filter((F.col("x.doc_id") > F.col("y.doc_id")) & near)
     pairs = met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("need")
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches") - F.least("x.frequent", "y.frequent")).alias("need")
     )
     return pairs.filter("shared >= need").select("a", "b").unionByName(families)
 
