@@ -1,6 +1,7 @@
 """Keyed surrogates for personal data in texts.
 
-E-mail addresses, phone and card numbers, IP addresses, credentials and names
+E-mail addresses, phone, card, bank account and social security numbers, IP
+addresses, credentials and names
 after a title are replaced by made-up values of the same kind: digits stay
 digits, letters stay letters of their script and case, a man's name stays a
 man's name.  A name found after a title is replaced wherever its parts stand in
@@ -16,6 +17,7 @@ from bibmatch.sources.tables import read_table
 
 MALE_TITLES = "Mr|Herr|Señor|Monsieur|Господин"
 FEMALE_TITLES = "Mrs|Ms|Frau|Señora|Madame|Госпожа"
+OTHER_TITLES = "Dr|Prof|Doctor|Professor|[Nn]ame is|[Nn]ame ist"  # of either gender
 # Given names by gender and script; a listed name is replaced from its own list.
 GIVEN_NAMES = (
     ("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Paul", "Peter", "Martin"),
@@ -25,17 +27,22 @@ GIVEN_NAMES = (
 )
 KEYWORD = r"(?i:token|password|passwd|secret|api_?key)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+VERSION = r"(?i:version|release|build|ver\.|\bv\.?)"
+# Every repeat is bounded or gives nothing back, and none starts inside a longer
+# run, so that the time grows with the length of a text.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]{1,256}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){1,30}",
     "secret": rf"""\b{KEYWORD}\s?[=:]\s?["']?[^\s"']{{8,}}""",
-    "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
-    # Three, three and four digits, or any grouping after a country code.
-    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+[1-9](?:[ ./()-]{0,2}\d){7,14})(?!\d)",
+    "ip": rf"(?<![\d.])(?<!{VERSION}[ :]{{0,2}}){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
+    # Three, three and four digits, or any grouping after a country or trunk code.
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+[1-9](?:[ ./()-]{0,2}\d){7,14}|0\d{1,4}[ /-]\d{6,8})(?!\d)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
+    "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "bank_account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
-NAME_PART = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}+)+"
-TITLED = rf"(?U)\b({MALE_TITLES}|{FEMALE_TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART}){{0,2}})"
+NAME_PART = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,40}+){1,4}+"
+TITLED = rf"(?U)\b({MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART}){{0,2}})"
 # What stays readable at the start of an entity: its keyword or country.
 KEPT = rf"""^(?:{KEYWORD}\s?[=:]\s?["']?|\+\d{{1,3}}[ -]?)"""
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -109,7 +116,9 @@ def _people(text: Column, key: str) -> Column:
 
     def parts(titled: Column) -> Column:
         words = F.split(F.regexp_extract(titled, TITLED, 2), "[ -]")
-        male = F.regexp_extract(titled, TITLED, 1).isin(*MALE_TITLES.split("|"))
+        title = F.regexp_extract(titled, TITLED, 1)
+        either = ~title.isin(*MALE_TITLES.split("|"), *FEMALE_TITLES.split("|"))
+        male = title.isin(*MALE_TITLES.split("|")) | (either & (F.xxhash64(F.lit(key), words) % 2 == 0))
 
         def one(word: Column, at: Column) -> Column:
             given = (at == 0) & (F.size(words) > 1) & ~word.isin(*listed)
@@ -124,6 +133,22 @@ def _people(text: Column, key: str) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts))
 
 
+def _check_sum(number: Column) -> Column:
+    """The sum whose last digit is 0 for valid card numbers."""
+    digits = F.reverse(F.split(F.regexp_replace(number, "[ -]", ""), ""))
+    doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+    values = F.transform(digits, lambda d, i: F.when(i % 2 == 1, doubled(d.cast("int"))).otherwise(d.cast("int")))
+    return F.aggregate(values, F.lit(0), lambda total, v: total + v)
+
+
+def _card(number: Column, key: str) -> Column:
+    """A valid card number for a valid one; any other number is no card."""
+    moved = F.concat(_letters(F.substring(number, F.lit(1), F.length(number) - 1), key), F.lit("0"))
+    # A nested transform computes the moved digits once.
+    new = F.transform(F.array(moved), lambda m: F.concat(F.substring(m, F.lit(1), F.length(m) - 1), ((10 - _check_sum(m) % 10) % 10).cast("string")))[0]
+    return F.when(_check_sum(number) % 10 == 0, new).otherwise(number)
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one detected entity other than a name."""
     kept = F.regexp_extract(entity, KEPT, 0)
@@ -133,6 +158,7 @@ def surrogate(entity: Column, key: str) -> Column:
         F.when(kept.rlike(f"^{KEYWORD}"), F.concat(kept, _letters(value, key)))
         .when(entity.contains("@"), F.concat(_letters(F.substring(entity, F.lit(1), F.length(entity) - F.length(domain)), key), domain))
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), _address(entity, key))
+        .when(entity.rlike(r"^\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}$"), _card(entity, key))
         .otherwise(F.concat(kept, _letters(value, key)))
     )
 

@@ -93,7 +93,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
         if docs:
             yield block()
 
-    stream.select("doc_id", "n_ids", "ids", "part", "before").mapInArrow(encode, BLOCKS_DDL).write.parquet(os.path.join(path, "blocks"))
+    # Files are read back by size, so the order of the ids is made anew.
+    stream = stream.select("doc_id", "n_ids", "ids", "part", "before").repartitionByRange("part", "before").sortWithinPartitions("part", "before")
+    stream.mapInArrow(encode, BLOCKS_DDL).write.parquet(os.path.join(path, "blocks"))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,9 @@ def test_packing_keeps_every_id_once(docs, texts):
 def test_token_store_round_trip(spark, docs, texts, scratch):
     path = os.path.join(scratch, "store")
     tokenstore.write_store(docs, path, WORDS, end_id=1)
+    files = sorted(f for f in os.listdir(os.path.join(path, "blocks")) if f.endswith(".parquet"))
+    written = [i for f in files for ids in pq.read_table(os.path.join(path, "blocks", f)).column("doc_ids").to_pylist() for i in ids]
+    assert written == sorted(texts)
     start = 0
     for r in tokenstore.read_store(spark, path).orderBy("doc_id").collect():
         want = np.array([*ids_of(WORDS, texts[r.doc_id]), 1], "<u4")
@@ -126,6 +130,26 @@ def test_surrogates(spark):
     assert surrogates.collisions(docs, "key").count() == 0
 
 
+def test_more_kinds_and_what_only_looks_like_them(spark):
+    """The people and numbers are made up for the test."""
+    found = ["Dr. Anna Berg", "My name is Anna Berg", "SSN 123-45-6789", "DE89 3704 0044 0532 0130 00", "030 1234567", "4429820930819525", "4429 8209 3081 9525"]
+    clean = ["release 2.10.3.1", "order 1234567890123456", "x@y", None, ""]
+    docs = spark.createDataFrame(list(enumerate(found + clean)), "doc_id long, text string")
+    texts = [r.text for r in surrogates.replace_private(docs, "key").orderBy("doc_id").collect()]
+    assert texts[len(found):] == clean
+    for old, new in zip(found, texts):
+        assert new != old and not any(part in new for part in old.split() if len(part) > 4 or part == "Anna")
+    digits = [int(d) for d in reversed(texts[5])]
+    assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def test_long_runs_take_time_in_proportion(spark):
+    """Addresses and names without end, made up for the test."""
+    texts = ["x@" + ".".join("a" * 20000), "b" * 200000, "Frau " + "Ab" * 50000, "Mr A" + "b" * 100000, "a." * 50000 + "@x.org", "1 " * 50000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert surrogates.replace_private(docs, "key").filter("length(text) > 0").count() == len(texts)
+
+
 def test_names_keep_their_surrogate(spark):
     """The people are made up for the test."""
     rows = [(1, "Frau Anna Berg came. Frau Berg sat; Anna Berg spoke, Bergen lies north."), (2, "Herr Berg met Frau Greta Holm. Greta left.")]
