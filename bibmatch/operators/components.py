@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import materialize, new_run_dir
 
-
-HUBS = 1000  # nodes with a larger share of the edges than one in so many are joined by broadcast
+HUBS = 1000  # a node with more than one in so many edges is a hub
 MIN_HUB = 100
+SALTS = 64  # groups that the edges of a hub are dealt into
 
 
-def _with_least(rows: DataFrame, most: int) -> DataFrame:
-    """``rows`` with ``m``, the least ``b`` of their ``a``.  The rows of a node with
-    more than ``most`` of them stay where they are: such nodes are few, so their
-    least neighbours are broadcast.  Only the others are shuffled to be joined."""
-    least = rows.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
-    hubs = F.broadcast(least.filter(F.col("n") > most).select("a", "m"))
-    others = least.filter(F.col("n") <= most).select("a", "m").hint("merge")
-    return rows.join(hubs, "a").unionByName(rows.join(hubs, "a", "left_anti").join(others, "a"))
+def _with_least(rows: DataFrame, hubs: list) -> DataFrame:
+    """``rows`` with ``m``, the least ``b`` of their ``a``.  The edges of a hub are
+    dealt into several groups, each with its own copy of the hub's least."""
+    least = rows.groupBy("a").agg(F.min("b").alias("m"))
+    if not hubs:
+        return rows.join(least, "a")
+    is_hub, none = F.col("a").isin(hubs), F.lit(0).cast("long")
+    salts = F.when(is_hub, F.sequence(none, F.lit(SALTS - 1).cast("long"))).otherwise(F.array(none))
+    rows = rows.withColumn("salt", F.when(is_hub, F.pmod(F.xxhash64("b"), F.lit(SALTS))).otherwise(none))
+    return rows.join(least.withColumn("salt", F.explode(salts)), ["a", "salt"]).drop("salt")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -38,12 +40,15 @@ def components(edges: DataFrame) -> DataFrame:
 
     links, state = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
-        most = max(MIN_HUB, 2 * state[0] // HUBS)
+        # Links lead to smaller nodes, so most edges of a hub end in it.  At most
+        # ``HUBS`` nodes can have so large a share of all links.
+        most = max(MIN_HUB, state[0] // HUBS)
+        hubs = [r["b"] for r in links.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most).collect()]
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _with_least(around, most).filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        smaller = _with_least(larger, most).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        lowest = larger.groupBy("a").agg(F.min("b").alias("b"))
-        links, now = stored(smaller.unionByName(lowest))
+        larger = _with_least(around, hubs).filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links, now = stored(smaller.unionByName(lowest.select("a", F.col("m").alias("b"))))
         if now == state:
             break
         state = now
