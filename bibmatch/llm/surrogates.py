@@ -29,16 +29,17 @@ KEYWORD = r"(?i:token|password|passwd|secret|api_?key)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 VERSION = r"(?i:version|release|build|ver\.|\bv\.?)"
 # Every repeat is bounded or gives nothing back, and none starts inside a longer
-# run, so that the time grows with the length of a text.
+# run, so that the time grows with the length of a text.  The first character is
+# tested before any look-behind, which costs far more.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,256}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){1,30}",
     "secret": rf"""\b{KEYWORD}\s?[=:]\s?["']?[^\s"']{{8,}}""",
-    "ip": rf"(?<![\d.])(?<!{VERSION}[ :]{{0,2}}){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
+    "ip": rf"(?=\d)(?<![\d.])(?<!{VERSION}[ :]{{0,2}}){OCTET}(?:\.{OCTET}){{3}}(?![\d.])",
     # Three, three and four digits, or any grouping after a country or trunk code.
-    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+[1-9](?:[ ./()-]{0,2}\d){7,14}|0\d{1,4}[ /-]\d{6,8})(?!\d)",
-    "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "bank_account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "phone": r"(?=[\d+(])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\+[1-9](?:[ ./()-]{0,2}\d){7,14}|0\d{1,4}[ /-]\d{6,8})(?!\d)",
+    "card": r"(?=\d)(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
+    "social_security": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "bank_account": r"(?=[A-Z])\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
 NAME_PART = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,40}+){1,4}+"
