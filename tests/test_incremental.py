@@ -162,3 +162,21 @@ def test_a_merge_writes_its_own_rows_until_compaction(spark, scratch, monkeypatc
     expected = clean_records(latest_record_versions(recs), lk).select(*CLEAN_COLUMNS)
     assert _sorted(table, CLEAN_COLUMNS) == _sorted(expected, CLEAN_COLUMNS)
     assert _sorted(merge_shards(recs, lk, state)[0], CLEAN_COLUMNS) == _sorted(expected, CLEAN_COLUMNS)
+
+
+def test_compactions_become_rarer_as_the_table_grows(spark, scratch, monkeypatch):
+    from bibmatch.streaming import upsert
+
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 1)
+    rows = [_row(key, f"{k:04}", 1 + k, f"Joins {k}") for k in range(5) for key in ("a", f"b{k}")]
+    recs, lk = spark.createDataFrame(rows, SCHEMA), _lookups(spark)
+    state = os.path.join(scratch, "state")
+    table, _ = merge_shards(recs, lk, state)
+    assert sum(bool(e.get("compacted")) for e in read_log(spark, state)) == 2
+    expected = clean_records(latest_record_versions(recs), lk).select(*CLEAN_COLUMNS)
+    assert _sorted(table, CLEAN_COLUMNS) == _sorted(expected, CLEAN_COLUMNS)
+
+
+def test_newest_versions_shuffle_no_copies_of_their_columns(spark):
+    plan = latest_record_versions(_records(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" in plan and "struct(" not in plan
