@@ -46,9 +46,10 @@ def wordings(docs: DataFrame, seen: DataFrame, words: int, id_col: str, text_col
     it is long, the commoner line is one that several documents share.
 
     Lines that differ in at most ``k`` words are equal in one of ``k + 1``
-    stretches.  Each line is compared with the commonest one of each of its
-    stretches, so the work grows with the lines, not with their pairs; a line that
-    is only close to a rarer one stays."""
+    stretches.  Each line is first compared with the commonest one of each of its
+    stretches, which settles most of them.  Where that one is too different, the
+    line is compared with all rarer ones of the stretch that could still be its
+    template."""
     spark = docs.sparkSession
     tree = seen.filter(F.col("words") >= words)
     shared = tree.groupBy("words", "leading").agg(F.count(F.lit(1)).alias("lines"), F.max("n").alias("most"))
@@ -64,12 +65,23 @@ def wordings(docs: DataFrame, seen: DataFrame, words: int, id_col: str, text_col
     stretches = F.transform(F.sequence(F.lit(0), changes), lambda i: F.xxhash64(i, F.slice("parts", edge(i), edge(i + 1) - edge(i))))
     stretches = forms.select("n", *PLACE, F.explode(stretches).alias("stretch"))
     key = ["words", "leading", "stretch"]
-    commonest = stretches.groupBy(*key).agg(F.max(F.struct("n", "rest")).alias("top"), F.count(F.lit(1)).alias("lines")).filter((F.col("lines") > 1) & ((F.col("top.n") > 1) | (F.col("words") >= LONG))).drop("lines")
-    pairs = stretches.join(commonest, key).filter("rest <> top.rest").select(*PLACE, "top").distinct()
-    other = forms.select("words", "leading", F.struct("n", "rest").alias("top"), F.col("parts").alias("others"))
-    pairs = pairs.join(forms.drop("n"), PLACE).join(other, ["words", "leading", "top"])
-    differ = F.size(F.filter(F.zip_with("parts", "others", lambda a, b: a != b), lambda x: x))
-    return pairs.filter(differ <= changes).groupBy(*PLACE).agg(F.max("top")["rest"].alias("template"))
+    own, leads = F.struct("n", "rest"), (F.col("n") > 1) | (F.col("words") >= LONG)
+    commonest = stretches.groupBy(*key).agg(F.max(own).alias("top"), F.count(F.lit(1)).alias("lines")).filter((F.col("lines") > 1) & ((F.col("top.n") > 1) | (F.col("words") >= LONG))).drop("lines")
+    tops = stretches.join(commonest, key).filter("rest <> top.rest")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        other = forms.select("words", "leading", own.alias("top"), F.col("parts").alias("others"))
+        pairs = pairs.select(*PLACE, "top").distinct().join(forms.drop("n"), PLACE).join(other, ["words", "leading", "top"])
+        differ = F.size(F.filter(F.zip_with("parts", "others", lambda a, b: a != b), lambda x: x))
+        return pairs.filter(differ <= changes).select(*PLACE, "top")
+
+    settled = materialize(near(tops), new_run_dir(spark, "near-wordings"))
+    best = settled.groupBy(*PLACE).agg(F.max("top").alias("best"))
+    unsettled = tops.join(settled, [*PLACE, "top"], "left_anti").join(best, PLACE, "left")
+    rarer = stretches.filter(leads).select(*key, own.alias("rarer"))
+    further = unsettled.join(rarer, key).filter((F.col("rarer") < F.col("top")) & (F.col("rarer") > F.coalesce("best", own)))
+    found = settled.unionByName(near(further.select(*PLACE, F.col("rarer").alias("top"))))
+    return found.groupBy(*PLACE).agg(F.max("top")["rest"].alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, words: int = 5, short_documents: int = SHORT_DOCUMENTS,

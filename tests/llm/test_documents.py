@@ -200,6 +200,16 @@ def test_recurring_lines_with_other_words(spark):
     assert out == {i: t if i in (0, 8, 9) else t.split("\n")[0] for i, t in rows}
 
 
+def test_recurring_lines_like_a_rarer_one(spark):
+    """The last line shares a stretch with both others, but is like the rarer one only."""
+    common = "this notice covers all printed maps and charts sold in our shops"
+    rarer = "this notice covers all printed books or letters kept by the town"
+    single = "this notice covers all printed books and letters sent by the city"
+    rows = [(i, f"own {'abcdef'[i]}\n{line}") for i, line in enumerate([common] * 3 + [rarer] * 2 + [single])]
+    out = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: t if i in (0, 3) else t.split("\n")[0] for i, t in rows}
+
+
 def test_recurring_lines_by_length(spark):
     """Long lines recur from two documents on, short ones from ten."""
     passage, other = (" ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)) for w in ("one", "two"))
