@@ -149,6 +149,24 @@ def test_features_for_pairs_over_a_finished_state(spark, scratch):
     assert _sorted(feats, feats.columns) == _sorted(ft.fuzzy_features(attach_records(prs, table)), feats.columns)
 
 
+def test_feature_updates_become_rarer_while_shards_wait(spark, scratch):
+    """Each update reads the whole table, so their number must not be that of the shards."""
+    rows = [_row(key, f"{k:04}", 1 + k, f"Joins {k}") for k in range(7) for key in ("a", f"b{k}")]
+    recs, lk, state = spark.createDataFrame(rows, SCHEMA), _lookups(spark), os.path.join(scratch, "state")
+    prs = spark.createDataFrame([(str(k), "a", f"b{k}", "True") for k in range(7)], "input_id string, key1 string, key2 string, label string")
+    table, feats = merge_shards(recs, lk, state, pairs=prs)
+    assert sum(bool(e.get("features")) for e in read_log(spark, state)) == 4  # after 1, 2, 4 and 7 shards
+    assert _sorted(feats, feats.columns) == _sorted(ft.fuzzy_features(attach_records(prs, table)), feats.columns)
+
+
+def test_shards_merged_without_pairs_change_their_features_later(spark, scratch):
+    recs, lk, prs, state = _records(spark), _lookups(spark), _pairs(spark), os.path.join(scratch, "state")
+    merge_shards(recs, lk, state, pairs=prs, max_shards=1)
+    merge_shards(recs, lk, state)
+    table, feats = merge_shards(recs, lk, state, pairs=prs)
+    assert _sorted(feats, feats.columns) == _sorted(ft.fuzzy_features(attach_records(prs, table)), feats.columns)
+
+
 def test_a_merge_writes_its_own_rows_until_compaction(spark, scratch, monkeypatch):
     from bibmatch.streaming import upsert
 
