@@ -52,3 +52,8 @@ def test_an_id_with_a_line_break_is_no_number(spark):
     pairs = spark.createDataFrame([("train", "12\n", "a", "a", "True"), ("train", "12", "a", "a", "True")], "pair_set string, input_id string, key1 string, key2 string, label string")
     keys = spark.createDataFrame([("a",)], "pkey string")
     assert {r.input_id: r.status for r in pair_status(pairs, keys).collect()} == {"12\n": "bad_id", "12": "ok"}
+
+
+def test_newest_records_are_shuffled_once(spark, small_dir):
+    plan = publications.newest_cleaned(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(pkey") == 1 and "RoundRobinPartitioning" not in plan
