@@ -62,3 +62,25 @@ def test_cleaned_records_are_shuffled_once(spark, small_dir):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("SortMergeJoin") == 2
     assert "ReusedExchange" in final
+
+
+def test_rows_without_a_lookup_id_are_spread_over_tasks(spark):
+    """With a lookup too large to broadcast and no adaptive splitting, as in a stream."""
+    from pyspark.sql import functions as F
+
+    from bibmatch.operators.lookups import resolve_lookup
+
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in zip(names, ("-1", "false")):
+            spark.conf.set(name, value)
+        rows = spark.range(800).select(F.concat(F.lit("k"), "id").alias("pkey"), F.when(F.col("id") % 10 == 0, "7.0").alias("pjournal_id"))
+        lookup = spark.createDataFrame([(7, "Joins"), (None, "Nothing")], "id bigint, name string")
+        found = resolve_lookup(rows, lookup, "pjournal_id", "journal").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 800 and sum(r.journal == "Joins" for r in found) == 80
+    without = [r.task for r in found if r.journal is None]
+    assert len(without) == 720 and max(map(without.count, set(without))) < 360
