@@ -5,17 +5,19 @@ A token's candidates are itself, then its exception lemmas if it has any
 Its lemma is the shortest candidate found in the lexicon, ties to the
 earliest candidate; if none is found, the token itself.
 
-Each distinct token is looked up once, which gives one table of the forms whose
-lemma differs.  Titles, keyed by a digest, are split into tokens, the forms in
-them replaced, and the tokens put together again, so the work grows with the
-length of the titles.
+Only words that a rule or an exception leads to the lexicon have another lemma.
+These forms follow from the lexicon alone, whatever the titles, so they are one
+small table that every task gets, and titles are lemmatised where they are,
+without a shuffle.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import space_tokens
 
 # English noun suffix rules, applied once to the word end, in this order.
 SUFFIX_RULES = [
@@ -59,21 +61,16 @@ def lemma_table(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) ->
     return best.filter("lemma <> token")
 
 
-def _replaced(df: DataFrame, key: str, tokens, lexicon: DataFrame, exceptions: DataFrame, out_col: str) -> DataFrame:
-    """``df`` with ``out_col``: the lemmas of the tokens that ``tokens`` splits the
-    text column ``key`` into; null where ``key`` is null or empty."""
-    digest = F.when(F.col(key) != "", F.unhex(F.md5(F.col(key))))
-    titles = df.select(digest.alias("_title"), F.col(key).alias("_text")).filter("_title is not null").dropDuplicates(["_title"])
-    words = titles.select("_title", F.posexplode(tokens(F.col("_text"))).alias("pos", "token"))
-    forms = lemma_table(words, lexicon, exceptions)
-    lemma = F.struct("pos", F.coalesce("lemma", "token").alias("lemma"))
-    lists = words.join(forms, "token", "left").groupBy("_title").agg(F.array_sort(F.collect_list(lemma)).alias("_l"))
-    lists = lists.select("_title", F.transform("_l", lambda x: x["lemma"]).alias(out_col))
-    return df.withColumn("_title", digest).join(lists, "_title", "left").drop("_title")
-
-
-def _with_empty(df: DataFrame, empty, out_col: str) -> DataFrame:
-    return df.withColumn(out_col, F.coalesce(F.col(out_col), F.when(empty, F.array().cast("array<string>"))))
+def inflected_forms(lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``token`` and ``lemma`` of every possible token whose lemma is another
+    word: at most one per suffix rule and word of the lexicon, and the exceptions."""
+    word = F.col("lemma")
+    forms = [
+        F.when(word.endswith(F.lit(repl)), F.concat(F.substring(word, F.lit(1), F.length(word) - len(repl)), F.lit(suffix)))
+        for suffix, repl in SUFFIX_RULES
+    ]
+    tokens = lexicon.select(F.explode(F.array_compact(F.array(*forms))).alias("token"))
+    return lemma_table(tokens.unionByName(exceptions.select(F.col("form").alias("token"))), lexicon, exceptions)
 
 
 def lemmatize_arrays(
@@ -81,9 +78,15 @@ def lemmatize_arrays(
 ) -> DataFrame:
     """Add ``out_col``: ``tokens_col`` with each token replaced by its lemma,
     same length and order.  Null arrays stay null, empty ones empty."""
-    keyed = df.withColumn("_json", F.when(F.size(tokens_col) > 0, F.to_json(F.col(tokens_col))))
-    out = _replaced(keyed, "_json", lambda k: F.from_json(k, "array<string>"), lexicon, exceptions, out_col)
-    return _with_empty(out.drop("_json"), F.size(tokens_col) == 0, out_col)
+    lemmas = {r["token"]: r["lemma"] for r in inflected_forms(lexicon, exceptions).collect()}
+
+    @F.arrow_udf("array<string>")
+    def lemmatize(lists: pa.Array) -> pa.Array:
+        words = lists.values.dictionary_encode()
+        found = pa.array([lemmas.get(w, w) for w in words.dictionary.to_pylist()], words.dictionary.type)
+        return pa.ListArray.from_arrays(lists.offsets, found.take(words.indices))
+
+    return df.withColumn(out_col, F.when(F.col(tokens_col).isNotNull(), lemmatize(F.col(tokens_col))))
 
 
 def lemmatize_text(
@@ -91,5 +94,5 @@ def lemmatize_text(
 ) -> DataFrame:
     """Add ``out_col``: the lemmas of ``text_col`` split on single spaces (the
     empty text gives an empty list, null gives null)."""
-    out = _replaced(df, text_col, lambda k: F.split(k, " "), lexicon, exceptions, out_col)
-    return _with_empty(out, F.col(text_col) == "", out_col)
+    split = df.withColumn("_tokens", space_tokens(text_col))
+    return lemmatize_arrays(split, "_tokens", lexicon, exceptions, out_col).drop("_tokens")

@@ -66,3 +66,15 @@ def test_lemma_text_whole_table_against_brute_force(spark, small_dir):
     for r in texts:
         if r.lemma_title is not None:
             assert "  " not in r.lemma_title and r.lemma_title == r.lemma_title.strip()
+
+
+def _is_shuffled(df):
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tokens_are_lemmatised_without_a_shuffle(spark):
+    words = spark.createDataFrame([("query",)], "lemma string")
+    none = spark.createDataFrame([], "form string, lemma string")
+    df = spark.createDataFrame([(["queries", None],)], "tokens array<string>")
+    found = lemmatize_arrays(df, "tokens", words, none)
+    assert not _is_shuffled(found) and found.first().lemmas == ["query", None]
