@@ -57,3 +57,11 @@ def test_an_id_with_a_line_break_is_no_number(spark):
 def test_newest_records_are_shuffled_once(spark, small_dir):
     plan = publications.newest_cleaned(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(pkey") == 1 and "RoundRobinPartitioning" not in plan
+
+
+def test_merging_groups_only_linked_records(spark, small_dir):
+    merged = publications.merge_duplicate_records(spark, small_dir)
+    records = publications.newest_cleaned(spark, small_dir)
+    pairs = publications.read_train_pairs(spark, small_dir).filter("label = 'True'")
+    assert merged.exceptAll(publications.merge_records(records, pairs).select(*merged.columns)).count() == 0
+    assert "Union" in merged._jdf.queryExecution().optimizedPlan().toString()
