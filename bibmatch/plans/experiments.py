@@ -292,13 +292,15 @@ def score_unlabeled_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     recs = storage.materialize(
         clean_records(latest, lookups).select(*CLEAN_COLUMNS), os.path.join(out_dir, "clean_records")
     )
-    train = pr.attach_records(read_train_pairs(spark, data_dir), recs)
+    # All pair lists in one join, so that the records are shuffled once.
+    train = read_train_pairs(spark, data_dir).withColumn("is_hidden", F.lit(False))
+    both = train.unionByName(hidden_pairs.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True)
     rows = storage.materialize(
-        ft.fuzzy_features(train).filter(F.col("label").isNotNull()), os.path.join(out_dir, "training_features")
+        ft.fuzzy_features(pr.attach_records(both, recs), extra=["is_hidden"]), os.path.join(out_dir, "features")
     )
-    model = matching.train_matcher(rows.select("label", "features"))
+    model = matching.train_matcher(rows.filter("not is_hidden and label is not null").select("label", "features"))
     model.write().save(os.path.join(out_dir, "model"))
-    hidden = ft.fuzzy_features(pr.attach_records(hidden_pairs, recs))
+    hidden = rows.filter("is_hidden").drop("is_hidden")
     scored = storage.materialize(
         matching.score_pairs(model, hidden).drop("raw_score"), os.path.join(out_dir, "scored")
     )

@@ -41,6 +41,8 @@ def test_score_pairs_laws(spark, small_dir):
 def test_score_unlabeled_sets(spark, small_dir, scratch):
     out = os.path.join(scratch, "sets")
     scored = experiments.score_unlabeled_sets(spark, small_dir, out)
+    # The records are attached to all pair lists at once.
+    assert spark.read.parquet(os.path.join(out, "features")).groupBy("is_hidden").count().count() == 2
     hidden = spark.read.parquet(os.path.join(small_dir, "hidden_pairs.parquet"))
     assert scored.count() == hidden.count()
     assert scored.filter((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
