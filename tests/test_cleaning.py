@@ -196,3 +196,12 @@ def test_year_outcomes(spark):
         "whole", "whole", "whole", "negative", "fractional", "fractional",
         "unparsable", "unparsable", "unparsable", "unparsable", "null",
     ]
+
+
+def test_names_are_normalised_in_the_lookups(spark, small_dir):
+    from bibmatch.operators.cleaning import clean_records
+    from bibmatch.sources.tables import read_lookups, read_table
+
+    found = clean_records(read_table(spark, small_dir, "pubs"), read_lookups(spark, small_dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(name#" in plan and "regexp_replace(journal#" not in plan
