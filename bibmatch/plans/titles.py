@@ -80,7 +80,7 @@ def title_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     lex, exc = _lexicon(spark, data_dir)
     df = read_records(spark, data_dir).transform(cleaning.repair_author_title)
     df = df.select("pkey", "ptitle", "pyear", text.clean_title("ptitle").alias("title_clean"))
-    df = _lemma_title(df, "ptitle", lex, exc)
+    df = lemmatize_text(df, "title_clean", lex, exc, "_lemmas").withColumn("lemma_title", F.array_join("_lemmas", " "))
     return df.select("pkey", "ptitle", "title_clean", "lemma_title", numbers.positive_year("pyear").alias("pos_year"))
 
 

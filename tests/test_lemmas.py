@@ -78,3 +78,10 @@ def test_tokens_are_lemmatised_without_a_shuffle(spark):
     df = spark.createDataFrame([(["queries", None],)], "tokens array<string>")
     found = lemmatize_arrays(df, "tokens", words, none)
     assert not _is_shuffled(found) and found.first().lemmas == ["query", None]
+
+
+def test_prepared_titles_are_cleaned_once(spark, small_dir):
+    from bibmatch.plans.titles import title_preparation
+
+    plan = title_preparation(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Alnum") == 1 and "Join" not in plan
