@@ -85,3 +85,9 @@ def test_prepared_titles_are_cleaned_once(spark, small_dir):
 
     plan = title_preparation(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Alnum") == 1 and "Join" not in plan
+
+
+def test_lemma_text_joins_no_titles(spark, small_dir):
+    from bibmatch.plans.titles import lemma_text
+
+    assert "Join" not in lemma_text(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
